@@ -20,9 +20,10 @@ from webframes.functions.urls import SCHEME, clean_line
 HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)"
 # An <a> tag's href value: earlier attributes are skipped one by one, so an
 # attribute such as data-href or a quoted '>' does not confuse the match.
+# A value with an unclosed quote, or a tag cut off before its '>', is no tag.
 A_HREF = (
     r"(?i)<a(?:\s+(?!href\s*=)[^\s=>]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"']+))?)*?"
-    r"\s+href\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*)"
+    r"\s+href\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*|)(?=[^>]*>)"
 )
 # Generic URI split of RFC 3986 appendix B, applied to the base URL.
 URI_PARTS = r"^(?s)(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$"

@@ -86,9 +86,9 @@ def run_round(spark: SparkSession, crawl_dir: str, crawl_round: int, snapshot: D
     docs = docs.select("url", "redirect_from", "html", "status", "error")
     write_round(polite_layout(docs), f"{crawl_dir}/documents", crawl_round)
     stored = read_rounds(spark, f"{crawl_dir}/documents", CRAWL_DOCS, [crawl_round])
-    links = extract_links(F.col("html"), F.col("url"))
-    records = stored.select(F.col("redirect_from").alias("url"), links.alias("outlinks"),
-                            outlink_type(links).alias("outlink_type"))
+    with_links = stored.withColumn("_links", extract_links(F.col("html"), F.col("url")))
+    records = with_links.select(F.col("redirect_from").alias("url"), F.col("_links").alias("outlinks"),
+                                outlink_type(F.col("_links")).alias("outlink_type"))
     write_round(records, f"{crawl_dir}/links", crawl_round)
     found = (read_rounds(spark, f"{crawl_dir}/links", CRAWL_LINKS, [crawl_round])
              .select(F.explode("outlinks").alias("url")).distinct())
