@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from webframes.functions.urls import url_host
 from webframes.operators.frontier import linking_pages
-from webframes.session import checkpoint_root
+from webframes.session import checkpoint_root, partitions_for, shuffle_partitions
 
 
 def record_edges(links: DataFrame) -> DataFrame:
@@ -77,19 +77,31 @@ def crawl_depth(starts: DataFrame, links: DataFrame, max_depth: int | None = Non
     return reduce(DataFrame.unionByName, levels).select("url", F.col("depth").cast("int"))
 
 
-def link_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
-              max_iterations: int = 500) -> DataFrame:
+def link_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+              max_iterations: int = 1000, block: int = 10) -> DataFrame:
     """PageRank over the stored link graph.
 
     Nodes are all record urls and link targets; edges are distinct
-    (url, target) pairs without self-links.  The mass of pages without
-    out-links is spread evenly, so ranks always sum to 1.  Iterates until
-    the largest relative change of any rank is below ``tolerance``.
+    (url, target) pairs without self-links.  Pages without out-links spread
+    their rank evenly over all nodes, so ranks sum to 1.
+
+    Because that spread equals the uniform teleport vector, the ranks are
+    the normalised solution x / sum(x) of x = (1 - d)/N + d * A x, where A
+    holds the real edges only.  That iteration needs no global sum per
+    step: ``block`` steps run as one plan, the block's result is
+    checkpointed, and one aggregate checks the largest relative change of
+    the last step.  A single sum normalises at the end.  The loop's
+    shuffles use partitions sized to the edge count.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
     edges = (record_edges(links).filter(F.col("src") != F.col("dst")).distinct()
              .checkpoint())
+    with shuffle_partitions(spark, partitions_for(spark, edges.count())):
+        return _power_iteration(spark, links, edges, damping, tolerance, max_iterations, block)
+
+
+def _power_iteration(spark, links, edges, damping, tolerance, max_iterations, block):
     nodes = (links.filter(F.col("url").isNotNull()).select("url")
              .unionByName(links.select(F.explode("outlinks").alias("url")))
              .distinct())
@@ -99,23 +111,34 @@ def link_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
     n = nodes.count()
     if n == 0:
         return nodes.select("url", F.lit(None).cast("double").alias("rank"))
-    ranks = nodes.select("url", "out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_iterations):
-        dangling = ranks.filter(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    teleport = (1.0 - damping) / n
+    x = nodes.select("url", "out", F.lit(1.0 / n).alias("rank"))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        # Each step reads the previous ranks once: the node list, not the
+        # previous step, supplies the rows, so a block's plan grows linearly.
         contrib = (edges.join(ranks.filter(F.col("out") > 0)
-                              .select(F.col("url").alias("src"), (F.col("rank") / F.col("out")).alias("c")),
-                              "src")
+                              .select(F.col("url").alias("src"),
+                                      (F.col("rank") / F.col("out")).alias("c")), "src")
                    .groupBy(F.col("dst").alias("url")).agg(F.sum("c").alias("inflow")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(contrib, "url", "left")
-               .select("url", "out", "rank",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("next")))
-        new = new.checkpoint()
-        change = new.agg(F.max(F.abs(F.col("next") - F.col("rank")) / F.col("next"))).first()[0]
-        ranks = new.select("url", "out", F.col("next").alias("rank"))
+        return (nodes.join(contrib, "url", "left")
+                .select("url", "out",
+                        (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
+                        .alias("rank")))
+
+    done = 0
+    while done < max_iterations:
+        for _ in range(block - 1):
+            x = step(x)
+        last = x.select("url", F.col("rank").alias("prev"))
+        x = step(x).join(last, "url").checkpoint()
+        done += block
+        change = x.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
+        x = x.select("url", "out", "rank")
         if change is None or change < tolerance:
             break
-    return ranks.select("url", "rank")
+    total = x.agg(F.sum("rank")).first()[0]
+    return x.select("url", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
 
 
 def host_components(links: DataFrame, max_iterations: int = 1000) -> DataFrame:

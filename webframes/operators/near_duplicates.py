@@ -14,7 +14,7 @@ threshold, so only the middle band between the two is left to chance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[\p{L}\p{N}]+"
@@ -41,14 +41,29 @@ def shingle_hashes(words, size: int = 5):
     return F.when(n >= size, F.array_sort(F.array_distinct(hashes)))
 
 
+def shingle_sets(pages: DataFrame, size: int = 5) -> DataFrame:
+    """(url, sh): each page's sorted distinct shingle hashes; pages with
+    fewer than ``size`` words are left out.
+
+    Words are exploded with their positions and each shingle is a row built
+    from ``lead`` over the page's words, so the hashing is plain generated
+    code; only one page's words are ever sorted together.
+    """
+    words = pages.select("url", F.posexplode(page_words(F.col("html"))).alias("pos", "word"))
+    w = Window.partitionBy("url").orderBy("pos")
+    following = [F.lead("word", k).over(w) for k in range(1, size)]
+    shingles = (words.select("url", F.concat_ws(" ", F.col("word"), *following).alias("s"),
+                             following[-1].isNotNull().alias("full"))
+                .filter("full").select("url", F.xxhash64("s").alias("h")))
+    return shingles.groupBy("url").agg(F.array_sort(F.collect_set("h")).alias("sh"))
+
+
 def near_duplicate_pairs(pages: DataFrame, threshold: float = 0.8, bands: int = 20,
                          rows_per_band: int = 5, shingle: int = 5) -> DataFrame:
     """Unordered pairs (url_a < url_b) of pages whose shingle sets have
     Jaccard similarity of at least ``threshold``."""
     n_hashes = bands * rows_per_band
-    sets = (pages.select("url", page_words(F.col("html")).alias("words"))
-            .select("url", shingle_hashes(F.col("words"), shingle).alias("sh"))
-            .filter(F.col("sh").isNotNull()))
+    sets = shingle_sets(pages, shingle)
     keyed = sets.withColumn("set_key", F.sha2(F.array_join(F.col("sh").cast("array<string>"), ","), 256))
     groups = keyed.groupBy("set_key").agg(F.min("url").alias("rep"), F.first("sh").alias("sh"))
     # MinHash: one row per (set, shingle), then one code-generated min per

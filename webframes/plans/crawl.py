@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 
 from webframes import schemas
 from webframes.functions.links import extract_links
-from webframes.operators.fetch import latest_replies, polite_layout, replay_fetch
+from webframes.operators.fetch import latest_replies, replay_fetch
 from webframes.operators.links import outlink_type
 from webframes.operators.seeds import dedup_urls
 from webframes.sources.storage import read_rounds, write_round
@@ -84,7 +84,7 @@ def run_round(spark: SparkSession, crawl_dir: str, crawl_round: int, snapshot: D
     frontier = read_rounds(spark, f"{crawl_dir}/frontier", URLS, [crawl_round]).select("url")
     docs = replay_fetch(frontier, None, crawl_round, snapshot=snapshot)
     docs = docs.select("url", "redirect_from", "html", "status", "error")
-    write_round(polite_layout(docs), f"{crawl_dir}/documents", crawl_round)
+    write_round(docs, f"{crawl_dir}/documents", crawl_round)
     stored = read_rounds(spark, f"{crawl_dir}/documents", CRAWL_DOCS, [crawl_round])
     with_links = stored.withColumn("_links", extract_links(F.col("html"), F.col("url")))
     records = with_links.select(F.col("redirect_from").alias("url"), F.col("_links").alias("outlinks"),

@@ -33,12 +33,12 @@ def merge_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def extract_outlinks(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each stored row's distinct resolved links, sorted."""
-    return with_outlinks(crawl_docs(spark, table_dir)).select("url", "crawl_round", "outlinks")
+    return with_outlinks(crawl_docs(spark, table_dir, spread=True)).select("url", "crawl_round", "outlinks")
 
 
 def classify_outlinks(spark: SparkSession, table_dir: str) -> DataFrame:
     """Leaf flag (at most one distinct link) of each stored row."""
-    docs = with_outlinks(crawl_docs(spark, table_dir))
+    docs = with_outlinks(crawl_docs(spark, table_dir, spread=True))
     return docs.select("url", "crawl_round", F.size("outlinks").alias("n_links"),
                        outlink_type(F.col("outlinks")).alias("outlink_type"))
 
@@ -46,7 +46,7 @@ def classify_outlinks(spark: SparkSession, table_dir: str) -> DataFrame:
 def build_link_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """One link record per stored row, keyed by the requested URL, parsed
     at the row's fetch time."""
-    return build_records(crawl_docs(spark, table_dir)).select(
+    return build_records(crawl_docs(spark, table_dir, spread=True)).select(
         "url", "outlinks", "outlink_type", "parse_stamp", "legacy_stamp", "crawl_round")
 
 
@@ -60,11 +60,11 @@ def stamp_parse_time(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def extract_title(spark: SparkSession, table_dir: str) -> DataFrame:
     """Title of each stored row as the export defines it."""
-    return crawl_docs(spark, table_dir).select("url", "crawl_round", title_of("html").alias("title"))
+    return crawl_docs(spark, table_dir, spread=True).select("url", "crawl_round", title_of("html").alias("title"))
 
 
 def _meta(spark: SparkSession, table_dir: str, directive: str) -> DataFrame:
-    docs = crawl_docs(spark, table_dir).filter(F.col("html").isNotNull())
+    docs = crawl_docs(spark, table_dir, spread=True).filter(F.col("html").isNotNull())
     return docs.select("url", "crawl_round",
                        meta_legacy("html").alias("legacy"),
                        meta_literal("html", directive).alias("literal"),
@@ -83,7 +83,7 @@ def meta_follow(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def html_to_xml(spark: SparkSession, table_dir: str) -> DataFrame:
     """One-line XML page record of each stored page."""
-    docs = crawl_docs(spark, table_dir).filter(F.col("html").isNotNull())
+    docs = crawl_docs(spark, table_dir, spread=True).filter(F.col("html").isNotNull())
     return docs.select("url", page_xml("url", title_of("html")).alias("xml"))
 
 

@@ -82,9 +82,9 @@ def write_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Write documents in the text form; return the lines written."""
     out = scratch_dir(spark, "document-lines")
     lines, quarantine = TF.document_lines(crawl_docs(spark, table_dir))
-    TF.write_lines(lines, f"{out}/lines", [table_dir])
+    TF.write_document_rounds(lines, f"{out}/lines", [table_dir])
     quarantine.write.parquet(f"{out}/quarantine")
-    return TF.read_lines(spark, f"{out}/lines")
+    return TF.read_lines(spark, f"{out}/lines").select("line")
 
 
 def write_outlinks(spark: SparkSession, table_dir: str) -> DataFrame:

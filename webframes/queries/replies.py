@@ -18,7 +18,7 @@ def latest_reply_per_url(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def flatten_bodies(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every reply body decoded as UTF-8 with line ends deleted."""
-    return http_replies(spark, table_dir).select("reply_id", flatten_body("body").alias("html"))
+    return http_replies(spark, table_dir, spread=True).select("reply_id", flatten_body("body").alias("html"))
 
 
 def fetch_pages(spark: SparkSession, table_dir: str) -> DataFrame:

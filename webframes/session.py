@@ -7,6 +7,7 @@ local session without it gets a private temporary folder.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -14,7 +15,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "webframes",
-                  shuffle_partitions: int = 8, **extra: str) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "12g",
+                  **extra: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Timestamps are handled in UTC, adaptive execution re-plans joins and
@@ -24,13 +26,23 @@ def build_session(master: str = "local[*]", app_name: str = "webframes",
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # A local session keeps one post-shuffle partition per core: the
+        # page-level regex work after a merge is CPU-bound, and coalescing
+        # small shuffles would put it all in one task.  Cluster sessions
+        # should keep adaptive coalescing on with their own partition sizes.
+        .config("spark.sql.adaptive.coalescePartitions.enabled",
+                "false" if master.startswith("local") else "true")
         .config("spark.speculation", "false")
     )
+    if master.startswith("local"):
+        # In local mode the driver JVM is the whole cluster; Spark's 1 GB
+        # default heap is far below what page-level work over it needs.
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in extra.items():
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
@@ -66,3 +78,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/webframes/{purpose}/{uuid.uuid4().hex}"
+
+
+def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """Shuffle partitions for ``rows`` rows: about ``rows_per_partition`` rows
+    each, at least 1 and at most the configured ``spark.sql.shuffle.partitions``."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, -(-rows // rows_per_partition)))
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Run a block (typically an iterative loop whose steps are materialised
+    inside it) with ``spark.sql.shuffle.partitions`` set to ``n``, restoring
+    the previous value afterwards."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -75,11 +75,20 @@ def document_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = (F.col("html").isNotNull() & F.col("url").isNotNull() & F.col("redirect_from").isNotNull()
           & ~F.col("url").rlike(LINE_BREAK) & ~F.col("redirect_from").rlike(LINE_BREAK))
     ok = F.coalesce(ok, F.lit(False))
+    keep = ["crawl_round"] if "crawl_round" in docs.columns else []
     lines = docs.filter(ok).select(
-        F.concat_ws("\t", "url", "redirect_from", flatten("html")).alias("line"))
+        F.concat_ws("\t", "url", "redirect_from", flatten("html")).alias("line"), *keep)
     return lines, docs.filter(~ok)
 
 
+def write_document_rounds(lines: DataFrame, table_dir: str, inputs=()) -> str:
+    """Write document lines (with ``crawl_round``) as one text folder per
+    round; a later ``write_round(..., fmt="text")`` replaces a single round."""
+    check_no_overlap(table_dir, inputs)
+    lines.write.mode("errorifexists").partitionBy("crawl_round").text(table_dir)
+    return table_dir
+
+
 def parse_document_lines(lines: DataFrame) -> DataFrame:
     """Split document lines at their first two TABs."""
     parts = F.split(F.col("line"), "\t", 3)
