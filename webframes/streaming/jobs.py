@@ -35,32 +35,64 @@ def _run(writer, checkpoint_dir: str) -> None:
 
 # --- document upsert -------------------------------------------------------
 
+BUCKET_COMMITS = T.StructType([T.StructField("batch_id", T.LongType()),
+                               T.StructField("bucket", T.IntegerType())])
+
+
+def _bucket_versions(spark: SparkSession, target_dir: str, before: int | None = None) -> dict[int, int]:
+    """bucket -> batch id of its latest committed version (one small row per
+    bucket and batch that touched it)."""
+    try:
+        commits = spark.read.schema(BUCKET_COMMITS).parquet(f"{target_dir}/_commits")
+    except AnalysisException:
+        return {}
+    if before is not None:
+        commits = commits.filter(F.col("batch_id") < before)
+    rows = commits.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
+    return {int(r["bucket"]): int(r["v"]) for r in rows}
+
+
 def current_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    """The latest committed version of the upserted document table."""
-    done = _committed(spark, target_dir)
-    if not done:
+    """The upserted document table: each bucket's latest committed version."""
+    versions = _bucket_versions(spark, target_dir)
+    if not versions:
         return None
-    return spark.read.schema(schemas.DOCUMENTS).parquet(f"{target_dir}/version={done[-1]}")
+    paths = [f"{target_dir}/batch={v}/bucket={b}" for b, v in sorted(versions.items())]
+    return spark.read.schema(schemas.DOCUMENTS).parquet(*paths)
 
 
 def upsert_documents(spark: SparkSession, stream: DataFrame, target_dir: str,
-                     checkpoint_dir: str) -> DataFrame:
+                     checkpoint_dir: str, buckets: int = 64) -> DataFrame:
     """Keep ``target_dir`` holding the merge winner per url of every row
     seen so far; process everything available, then return the target.
 
-    Each batch writes a new version (previous version merged with the
-    batch) under its batch id and then commits it; a replayed batch
-    rewrites the same version from the same predecessor.
+    The target is split into ``buckets`` hash buckets of url.  A micro-batch
+    reads only the buckets its rows fall in (their latest versions), merges
+    them with its rows and writes those buckets as new versions under its
+    batch id, then commits (batch id, bucket) rows.  Untouched buckets are
+    never rewritten, and a replayed batch rewrites the same versions from
+    the same predecessors, so the result does not depend on restarts.
     """
+    bucket_of = F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = [b for b in _committed(spark, target_dir) if b < batch_id]
-        rows = batch.select(*DOC_COLUMNS)
-        if previous:
-            old = spark.read.schema(schemas.DOCUMENTS).parquet(f"{target_dir}/version={previous[-1]}")
-            rows = old.unionByName(rows)
-        merge_documents(rows).select(*DOC_COLUMNS).write.mode("overwrite").parquet(
-            f"{target_dir}/version={batch_id}")
-        _commit(spark, target_dir, batch_id)
+        rows = batch.select(*DOC_COLUMNS).withColumn("bucket", bucket_of).persist()
+        touched = sorted(int(r[0]) for r in rows.select("bucket").distinct().collect())
+        if not touched:
+            rows.unpersist()
+            return
+        versions = _bucket_versions(spark, target_dir, before=batch_id)
+        old_paths = [f"{target_dir}/batch={versions[b]}/bucket={b}" for b in touched if b in versions]
+        everything = rows.drop("bucket")
+        if old_paths:
+            old = spark.read.schema(schemas.DOCUMENTS).parquet(*old_paths)
+            everything = old.unionByName(everything)
+        merged = merge_documents(everything).select(*DOC_COLUMNS).withColumn("bucket", bucket_of)
+        (merged.write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{target_dir}/batch={int(batch_id)}"))
+        (spark.createDataFrame([(int(batch_id), b) for b in touched], BUCKET_COMMITS)
+         .coalesce(1).write.mode("overwrite").parquet(f"{target_dir}/_commits/batch={int(batch_id)}"))
+        rows.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint_dir)
     target = current_target(spark, target_dir)
