@@ -177,3 +177,35 @@ def test_frontier_laws(spark):
     recs = table("link_records", "odd")
     assert counts[True] == sum(r["url"] is not None for r in recs)
     assert counts[False] == sum(len(r["outlinks"]) for r in recs)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_robots_blocked_links(spark, scale):
+    followed, blocked = set(), collections.Counter()
+    for u, r in winners(table("crawl_docs", scale)).items():
+        if r["status"] != 200:
+            continue
+        ok = robots(r["html"], "follow")
+        for link in links(r["html"], u):
+            if ok:
+                followed.add(link)
+            else:
+                blocked[link] += 1
+    want = sorted(((x, n) for x, n in blocked.items() if x not in followed), key=repr)
+    assert rows_of(link_queries.robots_blocked_links(spark, tdir(scale))) == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_host_politeness_schedule(spark, scale):
+    from webframes.queries.seeds import host_politeness_schedule
+    urls = {re.sub(r"^[\x00-\x20]+|[\x00-\x20]+$", "", r["line"]) for r in table("seed_lines", scale)}
+    by_host = collections.defaultdict(list)
+    for u in urls:
+        h = host(u)
+        if h:
+            by_host[h].append(u)
+    want = []
+    for h, us in by_host.items():
+        for i, u in enumerate(sorted(us, key=lambda s: s.encode("utf-8"))):
+            want.append((u, h, i + 1, float(i)))
+    assert rows_of(host_politeness_schedule(spark, tdir(scale))) == sorted(want, key=repr)

@@ -141,3 +141,20 @@ def live_fetch(urls: DataFrame, crawl_round: int, transport: Transport | None =
         run, "url string, redirect_from string, body binary, status int, error string")
     return fetched.select("url", "redirect_from", decode_body("body").alias("html"),
                           "status", "error", F.lit(int(crawl_round)).alias("crawl_round"))
+
+
+def politeness_schedule(urls: DataFrame, host_delay_seconds: float = 1.0) -> DataFrame:
+    """Plan a polite fetch: each URL's 1-based ``position`` among its host's
+    URLs in byte order and its earliest start, ``start_offset`` seconds
+    after the round begins, when one host is sent at most one request every
+    ``host_delay_seconds``.  URLs without a host (not http(s)) get no slot.
+
+    Positions come from a range-partitioned numbering, so a host holding a
+    third of all URLs is numbered by many tasks, not gathered into one.
+    """
+    from webframes.operators.ranking import with_rank_within
+    hosted = (urls.select("url", url_host("url").alias("host"))
+              .filter(F.col("host").isNotNull() & (F.col("host") != "")))
+    ranked = with_rank_within(hosted, "host", [F.col("url").asc()], "position")
+    return ranked.withColumn(
+        "start_offset", ((F.col("position") - 1) * F.lit(float(host_delay_seconds))).cast("double"))

@@ -108,3 +108,18 @@ def link_rank(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def host_components(spark: SparkSession, table_dir: str) -> DataFrame:
     return G.host_components(link_records(spark, table_dir))
+
+
+def robots_blocked_links(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Links a robots-respecting crawler gives up: resolved links found on
+    current 200 pages whose robots rule forbids following, and on no current
+    200 page that allows it.  ``pages`` counts the blocking pages."""
+    pages = current_pages(crawl_docs(spark, table_dir)).filter(F.col("status") == 200)
+    found = (with_outlinks(pages)
+             .select("url", robots_allows("html", "follow").alias("follow"),
+                     F.explode("outlinks").alias("link")))
+    return (found.groupBy("link")
+            .agg(F.bool_or("follow").alias("followed"),
+                 F.count(F.when(~F.col("follow"), 1)).alias("pages"))
+            .filter(~F.col("followed"))
+            .select(F.col("link").alias("url"), "pages"))

@@ -52,5 +52,14 @@ def seed_file_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return S.seed_file_report(seed_lines(spark, table_dir))
 
 
-__all__ = ["dedup_urls", "url_host_query", "partition_by_host", "sort_within_partitions",
+def host_politeness_schedule(spark: SparkSession, table_dir: str,
+                             host_delay_seconds: float = 1.0) -> DataFrame:
+    """For the distinct seed URLs: host, position within the host in byte
+    order and earliest start offset under a fixed per-host delay."""
+    from webframes.operators.fetch import politeness_schedule
+    return politeness_schedule(S.dedup_urls(seed_lines(spark, table_dir)), host_delay_seconds).select(
+        "url", "host", "position", "start_offset")
+
+
+__all__ = ["host_politeness_schedule", "dedup_urls", "url_host_query", "partition_by_host", "sort_within_partitions",
            "validate_seed_lines", "seed_file_report"]

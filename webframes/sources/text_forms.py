@@ -62,7 +62,7 @@ def write_frontier(frontier: DataFrame, table_dir: str, crawl_round: int,
     good, bad = frontier_lines(frontier)
     target = round_path(table_dir, crawl_round)
     check_no_overlap(target, inputs)
-    good.orderBy("line").write.mode("overwrite").text(target)
+    good.sortWithinPartitions("line").write.mode("overwrite").text(target)
     return target, bad
 
 
