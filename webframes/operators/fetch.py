@@ -35,17 +35,18 @@ def latest_replies(replies: DataFrame, with_body: bool = True) -> DataFrame:
 
 
 def replay_fetch(urls: DataFrame, replies: DataFrame, crawl_round: int | None = None,
-                 snapshot: DataFrame | None = None) -> DataFrame:
+                 snapshot: DataFrame | None = None, urls_small: bool | None = None) -> DataFrame:
     """Fetch every row of ``urls`` (one column ``url``, distinct) from the
     replay snapshot.
 
     Returns url, redirect_from (= url), html, status, error, reply_id and,
     when given, crawl_round.  A missing reply gives status 404, null html
     and an error; a reply without status keeps a null status and an error.
+    ``urls_small`` passes a size verdict the caller already measured.
     """
     latest = snapshot if snapshot is not None else latest_replies(replies)
     wanted = urls.select("url")
-    if fits_broadcast(wanted):
+    if urls_small if urls_small is not None else fits_broadcast(wanted):
         # The URL list is measured small: pick its replies out of the
         # snapshot with a broadcast semi join, so only the replies needed
         # (not the whole snapshot) reach the shuffle of the outer join.

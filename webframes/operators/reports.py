@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from webframes.functions.html import extract_title, robots_allows
 from webframes.functions.urls import url_host
 from webframes.operators.documents import current_pages
+from webframes.operators.joins import join_small
 
 
 def host_fetch_summary(docs: DataFrame) -> DataFrame:
@@ -132,19 +133,22 @@ def orphan_pages(docs: DataFrame, links: DataFrame) -> DataFrame:
     """Fetched-with-200 urls that no link record points to."""
     ok = docs.filter(F.col("status") == 200).groupBy("url").agg(
         F.count(F.lit(1)).alias("ok_fetches"))
-    targets = links.select(F.explode("outlinks").alias("url"))
+    # Distinct first: partial aggregation collapses a hub target linked from
+    # a third of all records before the anti join's shuffle.
+    targets = links.select(F.explode("outlinks").alias("url")).distinct()
     return (ok.join(targets, "url", "left_anti")
             .select("url", url_host("url").alias("host"), "ok_fetches"))
 
 
 def broken_links(docs: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct stored edges whose target's current fetch failed (no status)
-    or returned 400 or more.  Skewed targets are split by adaptive skew
-    join handling rather than gathered in one task."""
+    or returned 400 or more.  The broken pages (one row per URL) are
+    broadcast when they measure small, so the edges are never shuffled for
+    the join; otherwise adaptive skew handling splits a hot target."""
     pages = current_pages(docs)
     broken = pages.filter(F.col("status").isNull() | (F.col("status") >= 400)).select(
         F.col("url").alias("dst"), "status")
     edges = (links.filter(F.col("url").isNotNull())
              .select(F.col("url").alias("src"), F.explode(F.array_distinct("outlinks")).alias("dst"))
              .distinct())
-    return edges.join(broken, "dst").select("src", "dst", "status")
+    return join_small(edges, broken, "dst", "inner").select("src", "dst", "status")

@@ -7,7 +7,8 @@ round):
 * ``frontier``   URLs to attempt in each round (round 1: the cleaned seeds)
 * ``documents``  one fetched document per attempted URL
 * ``links``      one link record per document
-* ``complete``   a marker row per finished round
+* ``complete``   a marker row per finished round (``snapshot_complete``
+  marks the snapshot)
 
 Round r attempts its frontier, stores documents and link records, then
 stores round r+1's frontier: every distinct link of round r's pages that no
@@ -27,6 +28,7 @@ from pyspark.errors import AnalysisException
 from webframes import schemas
 from webframes.functions.links import extract_links
 from webframes.operators.fetch import latest_replies, replay_fetch
+from webframes.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
 from webframes.operators.links import outlink_type
 from webframes.operators.seeds import dedup_urls
 from webframes.sources.storage import read_rounds, write_round
@@ -63,12 +65,14 @@ def completed_rounds(spark: SparkSession, crawl_dir: str) -> list[int]:
 
 
 def _snapshot(spark: SparkSession, replies: DataFrame, crawl_dir: str) -> DataFrame:
+    """The latest reply per URL, stored once per crawl.  It counts as stored
+    only once its marker exists, so a write cut off by a failure is redone."""
     path = f"{crawl_dir}/snapshot"
-    snap = _exists(spark, path, _SNAPSHOT)
-    if snap is None:
+    if _exists(spark, f"{crawl_dir}/snapshot_complete", MARKER) is None:
         latest_replies(replies).drop("replies").write.mode("overwrite").parquet(path)
-        snap = spark.read.schema(_SNAPSHOT).parquet(path)
-    return snap
+        (spark.createDataFrame([(0,)], MARKER).coalesce(1).write.mode("overwrite")
+         .parquet(f"{crawl_dir}/snapshot_complete"))
+    return spark.read.schema(_SNAPSHOT).parquet(path)
 
 
 _SNAPSHOT = T.StructType([
@@ -78,11 +82,21 @@ _SNAPSHOT = T.StructType([
 ])
 
 
-def run_round(spark: SparkSession, crawl_dir: str, crawl_round: int, snapshot: DataFrame) -> int:
+def frontier_size(spark: SparkSession, crawl_dir: str, crawl_round: int) -> tuple[int, int]:
+    """(URLs, bytes of URLs) in a round's stored frontier: one small job."""
+    row = (read_rounds(spark, f"{crawl_dir}/frontier", URLS, [crawl_round])
+           .agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("url")), F.lit(0))).first())
+    return int(row[0]), int(row[1])
+
+
+def run_round(spark: SparkSession, crawl_dir: str, crawl_round: int, snapshot: DataFrame,
+              size: tuple[int, int] | None = None) -> tuple[int, int]:
     """Run one round from its stored frontier; returns the size of the next
     round's frontier."""
     frontier = read_rounds(spark, f"{crawl_dir}/frontier", URLS, [crawl_round]).select("url")
-    docs = replay_fetch(frontier, None, crawl_round, snapshot=snapshot)
+    rows, size_bytes = size if size is not None else frontier_size(spark, crawl_dir, crawl_round)
+    small = rows <= MAX_BROADCAST_ROWS and size_bytes + 16 * rows <= MAX_BROADCAST_BYTES
+    docs = replay_fetch(frontier, None, crawl_round, snapshot=snapshot, urls_small=small)
     docs = docs.select("url", "redirect_from", "html", "status", "error")
     write_round(docs, f"{crawl_dir}/documents", crawl_round)
     stored = read_rounds(spark, f"{crawl_dir}/documents", CRAWL_DOCS, [crawl_round])
@@ -96,7 +110,7 @@ def run_round(spark: SparkSession, crawl_dir: str, crawl_round: int, snapshot: D
                             range(1, crawl_round + 1)).select("url")
     nxt = found.join(attempted, "url", "left_anti")
     write_round(nxt, f"{crawl_dir}/frontier", crawl_round + 1)
-    size = read_rounds(spark, f"{crawl_dir}/frontier", URLS, [crawl_round + 1]).count()
+    size = frontier_size(spark, crawl_dir, crawl_round + 1)
     (spark.createDataFrame([(crawl_round,)], MARKER).coalesce(1).write.mode("overwrite")
      .parquet(f"{crawl_dir}/complete/crawl_round={crawl_round}"))
     return size
@@ -116,15 +130,13 @@ def crawl(spark: SparkSession, seed_lines: DataFrame, replies: DataFrame, crawl_
     if not done:
         seeds = dedup_urls(seed_lines).withColumn("crawl_round", F.lit(1))
         write_round(seeds, f"{crawl_dir}/frontier", 1)
-        r, pending = 1, 1
+        r = 1
     else:
-        last = done[-1]
-        r = last + 1
-        pending = read_rounds(spark, f"{crawl_dir}/frontier", URLS, [r]).count() \
-            if last < max_rounds else 0
+        r = done[-1] + 1
+    pending = frontier_size(spark, crawl_dir, r) if r <= max_rounds else (0, 0)
     ran = 0
-    while pending > 0 and r <= max_rounds and (stop_after is None or ran < stop_after):
-        pending = run_round(spark, crawl_dir, r, snapshot)
+    while pending[0] > 0 and r <= max_rounds and (stop_after is None or ran < stop_after):
+        pending = run_round(spark, crawl_dir, r, snapshot, pending)
         r += 1
         ran += 1
     return crawl_result(spark, crawl_dir)
