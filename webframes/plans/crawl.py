@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from webframes import schemas
 from webframes.functions.links import extract_links
 from webframes.operators.fetch import latest_replies, replay_fetch
 from webframes.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
@@ -148,5 +147,3 @@ def crawl_result(spark: SparkSession, crawl_dir: str) -> DataFrame:
     docs = read_rounds(spark, f"{crawl_dir}/documents", CRAWL_DOCS, done)
     return docs.select("url", "crawl_round", "status")
 
-
-__all__ = ["crawl", "crawl_result", "completed_rounds", "run_round", "schemas"]

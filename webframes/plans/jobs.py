@@ -22,9 +22,9 @@ from webframes.operators.fetch import polite_layout, replay_fetch
 from webframes.operators.frontier import next_frontier
 from webframes.operators.links import build_link_records
 from webframes.operators.seeds import dedup_urls
-from webframes.sources.storage import check_no_overlap, read_rounds, round_path, write_round
+from webframes.sources.storage import check_no_overlap, read_rounds, write_round
 from webframes.sources.text_forms import write_frontier
-from webframes.sources.xml_pages import read_pages_xml, write_pages_xml
+from webframes.sources.xml_pages import write_pages_xml
 
 DOC_OUT = ["url", "redirect_from", "html", "status", "error", "crawl_round"]
 
@@ -95,10 +95,3 @@ def recluster_document_store(spark: SparkSession, docs: DataFrame, out_dir: str,
     laid_out.write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(schemas.RECLUSTERED_DOCUMENTS).parquet(out_dir)
 
-
-def read_pages_back(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_pages_xml(spark, out_dir)
-
-
-__all__ = ["fetch_round", "parse_round", "frontier_round", "merge_document_store",
-           "export_pages_xml", "recluster_document_store", "round_path"]

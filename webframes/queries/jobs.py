@@ -15,7 +15,6 @@ from webframes.session import scratch_dir
 from webframes.sources import text_forms as TF
 from webframes.sources.storage import read_rounds, write_rounds
 from webframes.sources.tables import crawl_docs, http_replies, link_records, seed_lines
-from webframes.sources.xml_pages import read_pages_xml
 
 # Parse time used by the parse job query.
 PARSE_TIME = dt.datetime(2026, 3, 27, 15, 4, 5, tzinfo=dt.timezone.utc)

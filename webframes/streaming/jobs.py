@@ -15,12 +15,13 @@ from webframes.operators.frontier import tag_urls
 COMMITS = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
-def _committed(spark: SparkSession, table_dir: str) -> list[int]:
+def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The commit table: one row per finished batch."""
     try:
-        rows = spark.read.schema(COMMITS).parquet(f"{table_dir}/_commits").collect()
+        return (spark.read.schema(COMMITS).option("recursiveFileLookup", "true")
+                .parquet(f"{table_dir}/_commits"))
     except AnalysisException:
-        return []
-    return sorted({int(r[0]) for r in rows})
+        return None
 
 
 def _commit(spark: SparkSession, table_dir: str, batch_id: int) -> None:
@@ -43,7 +44,8 @@ def _bucket_versions(spark: SparkSession, target_dir: str, before: int | None =
     """bucket -> batch id of its latest committed version (one small row per
     bucket and batch that touched it)."""
     try:
-        commits = spark.read.schema(BUCKET_COMMITS).parquet(f"{target_dir}/_commits")
+        commits = (spark.read.schema(BUCKET_COMMITS).option("recursiveFileLookup", "true")
+                   .parquet(f"{target_dir}/_commits"))
     except AnalysisException:
         return {}
     if before is not None:
@@ -104,20 +106,29 @@ def upsert_documents(spark: SparkSession, stream: DataFrame, target_dir: str,
 # --- change logs -----------------------------------------------------------
 
 def _log_updates(spark: SparkSession, updates: DataFrame, log_dir: str,
-                 checkpoint_dir: str) -> DataFrame:
+                 checkpoint_dir: str) -> DataFrame | None:
     """Append every update batch of a stateful aggregate to a log, one
-    folder per batch id (overwritten when a batch is replayed)."""
+    folder per batch id (overwritten when a batch is replayed), then return
+    the rows of committed batches.
+
+    The log is read as one table with its declared schema; a semi join with
+    the commit table drops any batch whose write was cut off, so the read
+    never lists batches one by one.
+    """
+    log_schema = T.StructType(updates.schema.fields + [T.StructField("batch_id", T.LongType())])
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").parquet(f"{log_dir}/batch={int(batch_id)}"))
+         .write.mode("overwrite").parquet(f"{log_dir}/rows/batch-{int(batch_id)}"))
         _commit(spark, log_dir, batch_id)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(apply), checkpoint_dir)
-    done = _committed(spark, log_dir)
-    if not done:
+    commits = _commits(spark, log_dir)
+    if commits is None:
         return None
-    paths = [f"{log_dir}/batch={b}" for b in done]
-    return spark.read.parquet(*paths)
+    rows = (spark.read.schema(log_schema).option("recursiveFileLookup", "true")
+            .parquet(f"{log_dir}/rows"))
+    return rows.join(commits, "batch_id", "left_semi")
 
 
 def maintain_frontier(spark: SparkSession, link_stream: DataFrame, log_dir: str,
