@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from webframes.session import checkpoint_root
+
 WORD = r"[\p{L}\p{N}]+"
 TAG = r"<[^>]*>"
 
@@ -64,7 +66,11 @@ def near_duplicate_pairs(pages: DataFrame, threshold: float = 0.8, bands: int =
     Jaccard similarity of at least ``threshold``."""
     n_hashes = bands * rows_per_band
     sets = shingle_sets(pages, shingle)
-    keyed = sets.withColumn("set_key", F.sha2(F.array_join(F.col("sh").cast("array<string>"), ","), 256))
+    # The shingle sets and the signatures feed several joins below; each is
+    # stored once (checkpointed) instead of being recomputed per branch.
+    checkpoint_root(pages.sparkSession)
+    keyed = sets.withColumn(
+        "set_key", F.sha2(F.array_join(F.col("sh").cast("array<string>"), ","), 256)).checkpoint()
     groups = keyed.groupBy("set_key").agg(F.min("url").alias("rep"), F.first("sh").alias("sh"))
     # MinHash: one row per (set, shingle), then one code-generated min per
     # hash function; partial aggregation keeps one row per set and task.
@@ -72,7 +78,7 @@ def near_duplicate_pairs(pages: DataFrame, threshold: float = 0.8, bands: int =
     mins = per_shingle.groupBy("set_key").agg(
         *[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(n_hashes)])
     sigs = mins.select("set_key", F.array(*[F.col(f"m{i}") for i in range(n_hashes)]).alias("sig"))
-    signed = groups.select("set_key", "sh").join(sigs, "set_key")
+    signed = groups.select("set_key", "sh").join(sigs, "set_key").checkpoint()
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.struct(b.alias("band"),
