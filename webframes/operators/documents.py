@@ -6,9 +6,10 @@ point, then the greatest status, error, redirect_from and fetched_at, nulls
 last.  The choice therefore does not depend on input order, and merging a
 merged store again changes nothing.
 
-``max_by`` over a preference struct is a declarative aggregate, so Spark
-pre-aggregates it map-side: a URL fetched millions of times reaches the
-shuffle as one partial winner per task, never as one huge group.
+The winner is the maximum of a preference struct that holds every column,
+a declarative aggregate that Spark pre-aggregates map-side: a URL fetched
+millions of times reaches the shuffle as one partial winner per task, never
+as one huge group.
 """
 
 from __future__ import annotations
@@ -46,8 +47,10 @@ def merge_documents(docs: DataFrame, count_fetches: bool = False) -> DataFrame:
     repeated rows included.
     """
     cols = [c for c in DOC_COLUMNS if c in docs.columns]
-    payload = F.struct(*[F.col(c) for c in cols if c != "url"])
-    aggs = [F.max_by(payload, preference()).alias("best")]
+    # The preference struct already holds every document column, so the
+    # winner is simply its maximum: no second copy of the page is kept in
+    # the aggregation buffer or shuffled.
+    aggs = [F.max(preference()).alias("best")]
     if count_fetches:
         aggs.append(F.count(F.lit(1)).alias("fetches"))
     merged = docs.groupBy("url").agg(*aggs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,14 +174,19 @@ def host_fetch_windows(spark: SparkSession, doc_stream: DataFrame, log_dir: str,
             .select("host", "window_start", "v.window_end", "v.fetches"))
 
 
-def seed_intake(spark: SparkSession, folder: str, log_dir: str, checkpoint_dir: str) -> DataFrame:
+def seed_intake(spark: SparkSession, folder: str, log_dir: str, checkpoint_dir: str,
+                name_by: str = "file") -> DataFrame:
     """Distinct cleaned seed URLs of every file that has landed under
-    ``folder``, each with the least file (path relative to ``folder``, up to
-    the file's own folder) that listed it.  Each file is read once; the
-    stream's checkpoint remembers which."""
+    ``folder``, each with the least seed file (by code point) that listed
+    it.  A seed file is named by its path relative to ``folder``
+    (``name_by="file"``), or by the relative path of its folder
+    (``name_by="folder"``, for seed lists written as one folder of part
+    files each).  Each file is read once; the stream's checkpoint
+    remembers which."""
     anchor = folder.rstrip("/").split("/")[-1]
     path = F.col("_metadata.file_path")
-    rel = F.regexp_extract(path, r"/" + anchor.replace(".", r"\.") + r"/(.*)/[^/]+$", 1)
+    tail = r"/(.*)/[^/]+$" if name_by == "folder" else r"/(.*)$"
+    rel = F.regexp_extract(path, r"/" + re.escape(anchor) + tail, 1)
     lines = (spark.readStream.option("recursiveFileLookup", "true").text(folder)
              .select(clean_line("value").alias("url"), rel.alias("seed_file"))
              .filter(F.col("url") != ""))
@@ -190,7 +197,7 @@ def seed_intake(spark: SparkSession, folder: str, log_dir: str, checkpoint_dir:
     return log.groupBy("url").agg(F.min("first_file").alias("first_file"))
 
 
-def table_stream(spark: SparkSession, table_dir: str, name: str, rows_per_batch: int | None = None,
+def table_stream(spark: SparkSession, table_dir: str, name: str,
                  max_bytes: str | None = None) -> DataFrame:
     """Stream one stored table's file(s) from ``table_dir`` in stored order."""
     reader = (spark.readStream.schema(schemas.TABLES[name])
