@@ -58,3 +58,29 @@ def test_frontier_over_batches_and_restart(spark):
     rest.repartition(3).write.parquet(f"{src}/b")
     final = S.maintain_frontier(spark, stream(), f"{base}/log", f"{base}/ckpt")
     assert rows_of(final) == rows_of(next_frontier(links))
+
+
+def test_host_windows_over_ordered_batches(spark):
+    import datetime as dt
+
+    from webframes.functions.urls import url_host
+    tdir = os.path.join(data_root(), "sf0.01")
+    docs = crawl_docs(spark, tdir)
+    base = scratch_dir(spark, "windows-test")
+    src = f"{base}/incoming"
+    # Stored row order: the single file is read by one task, so the ids follow it.
+    ordered = docs.coalesce(1).withColumn("_i", F.monotonically_increasing_id())
+    n = ordered.count()
+    for k in range(4):
+        part = ordered.filter((F.col("_i") >= k * n // 4) & (F.col("_i") < (k + 1) * n // 4)).drop("_i")
+        part.coalesce(1).write.parquet(f"{src}/part-{k}")
+    stream = (spark.readStream.schema(schemas.DOCUMENTS).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    got = rows_of(S.host_fetch_windows(spark, stream, f"{base}/log", f"{base}/ckpt"))
+    w = F.window("fetched_at", "6 hours")
+    want = rows_of(docs.filter(F.col("fetched_at").isNotNull())
+                   .groupBy(url_host("url").alias("host"), w.alias("w"))
+                   .agg(F.count(F.lit(1)).alias("fetches"))
+                   .select("host", "w.start", "w.end", "fetches"))
+    assert got == want
+    assert all(r[2] - r[1] == dt.timedelta(hours=6) for r in got)
