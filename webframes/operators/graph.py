@@ -156,6 +156,12 @@ def host_components(links: DataFrame, max_iterations: int = 1000) -> DataFrame:
     undirected = (e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
                   .distinct().checkpoint())
     labels = nodes.select("host", F.col("host").alias("component"))
+    with shuffle_partitions(links.sparkSession,
+                            partitions_for(links.sparkSession, undirected.count())):
+        return _propagate_labels(undirected, labels, max_iterations)
+
+
+def _propagate_labels(undirected: DataFrame, labels: DataFrame, max_iterations: int) -> DataFrame:
     for _ in range(max_iterations):
         offered = (undirected.join(labels.withColumnRenamed("host", "a"), "a")
                    .select(F.col("b").alias("host"), "component"))
