@@ -209,3 +209,15 @@ def test_host_politeness_schedule(spark, scale):
         for i, u in enumerate(sorted(us, key=lambda s: s.encode("utf-8"))):
             want.append((u, h, i + 1, float(i)))
     assert rows_of(host_politeness_schedule(spark, tdir(scale))) == sorted(want, key=repr)
+
+
+def test_reports_over_a_merged_store(spark):
+    from webframes.operators import reports as R
+    from webframes.operators.documents import merge_documents
+    from webframes.sources.tables import crawl_docs, link_records
+    docs = crawl_docs(spark, tdir("odd"))
+    store = merge_documents(docs)
+    recs = link_records(spark, tdir("odd"))
+    assert rows_of(R.indexable_pages(store, merged=True)) == rows_of(R.indexable_pages(docs))
+    assert rows_of(R.exact_duplicate_pages(store, merged=True)) == rows_of(R.exact_duplicate_pages(docs))
+    assert rows_of(R.broken_links(store, recs, merged=True)) == rows_of(R.broken_links(docs, recs))

@@ -87,13 +87,19 @@ def changed_pages(docs: DataFrame) -> DataFrame:
         .withColumn("changed", F.col("versions") > 1))
 
 
-def exact_duplicate_pages(docs: DataFrame) -> DataFrame:
+def _pages(docs: DataFrame, merged: bool) -> DataFrame:
+    """Current page per URL: ``docs`` itself when it is already a merged
+    store (one row per URL, e.g. written by the merge job), else its merge."""
+    return docs if merged else current_pages(docs)
+
+
+def exact_duplicate_pages(docs: DataFrame, merged: bool = False) -> DataFrame:
     """Groups of urls whose current page is the identical non-empty body.
 
     The group key is the body's SHA-256, so bodies are never shuffled as
     keys; the url list of a group is the result itself.
     """
-    pages = current_pages(docs).filter((F.col("status") == 200) & (F.col("html") != ""))
+    pages = _pages(docs, merged).filter((F.col("status") == 200) & (F.col("html") != ""))
     groups = pages.groupBy(_digest().alias("digest")).agg(
         F.count(F.lit(1)).alias("n_urls"),
         F.array_sort(F.collect_list("url")).alias("urls"))
@@ -101,18 +107,18 @@ def exact_duplicate_pages(docs: DataFrame) -> DataFrame:
             .select(F.col("urls")[0].alias("first_url"), "n_urls", "urls"))
 
 
-def duplicate_titles(docs: DataFrame) -> DataFrame:
+def duplicate_titles(docs: DataFrame, merged: bool = False) -> DataFrame:
     """(host, title) pairs held by two or more current 200 pages."""
-    pages = current_pages(docs).filter(F.col("status") == 200)
+    pages = _pages(docs, merged).filter(F.col("status") == 200)
     titled = pages.select(url_host("url").alias("host"), extract_title("html").alias("title"))
     kept = titled.filter(F.col("host").isNotNull() & F.col("title").isNotNull() & (F.col("title") != ""))
     return (kept.groupBy("host", "title").agg(F.count(F.lit(1)).alias("n_urls"))
             .filter(F.col("n_urls") >= 2))
 
 
-def indexable_pages(docs: DataFrame) -> DataFrame:
+def indexable_pages(docs: DataFrame, merged: bool = False) -> DataFrame:
     """Robots meta verdicts of each url's current page."""
-    return current_pages(docs).select(
+    return _pages(docs, merged).select(
         "url", "status",
         robots_allows("html", "index").alias("index_ok"),
         robots_allows("html", "follow").alias("follow_ok"))
@@ -140,12 +146,12 @@ def orphan_pages(docs: DataFrame, links: DataFrame) -> DataFrame:
             .select("url", url_host("url").alias("host"), "ok_fetches"))
 
 
-def broken_links(docs: DataFrame, links: DataFrame) -> DataFrame:
+def broken_links(docs: DataFrame, links: DataFrame, merged: bool = False) -> DataFrame:
     """Distinct stored edges whose target's current fetch failed (no status)
     or returned 400 or more.  The broken pages (one row per URL) are
     broadcast when they measure small, so the edges are never shuffled for
     the join; otherwise adaptive skew handling splits a hot target."""
-    pages = current_pages(docs)
+    pages = _pages(docs, merged)
     broken = pages.filter(F.col("status").isNull() | (F.col("status") >= 400)).select(
         F.col("url").alias("dst"), "status")
     edges = (links.filter(F.col("url").isNotNull())

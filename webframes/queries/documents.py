@@ -14,6 +14,7 @@ from webframes.operators import reports as R
 from webframes.operators.documents import current_pages, merge_documents as merge
 from webframes.operators.documents import validate_documents as validate
 from webframes.operators.links import build_link_records as build_records
+from webframes.operators.links import link_graph_edges as graph_edges
 from webframes.operators.links import outlink_type, with_outlinks
 from webframes.operators.near_duplicates import near_duplicate_pairs
 from webframes.operators.sketches import approx_distinct_urls_by_host as approx_hosts
@@ -151,5 +152,4 @@ def near_duplicate_pages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def link_graph_edges(spark: SparkSession, table_dir: str) -> DataFrame:
     """Resolved link graph of the current pages, with both hosts."""
-    from webframes.operators.links import link_graph_edges as edges
-    return edges(current_pages(crawl_docs(spark, table_dir)))
+    return graph_edges(current_pages(crawl_docs(spark, table_dir)))
