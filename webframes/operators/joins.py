@@ -27,6 +27,7 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                    max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` measures under both broadcast bounds."""
     rows, size = measured_size(df)
     return rows <= max_rows and size <= max_bytes
 

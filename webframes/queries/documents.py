@@ -101,46 +101,57 @@ def validate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def indexable_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Robots index/follow verdicts of each URL's current page."""
     return R.indexable_pages(crawl_docs(spark, table_dir))
 
 
 def exact_duplicate_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of URLs whose current 200 pages are byte-for-byte identical."""
     return R.exact_duplicate_pages(crawl_docs(spark, table_dir))
 
 
 def duplicate_titles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(host, title) pairs shared by two or more current 200 pages."""
     return R.duplicate_titles(crawl_docs(spark, table_dir))
 
 
 def changed_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per URL with successful fetches: rounds, distinct bodies, changed flag."""
     return R.changed_pages(crawl_docs(spark, table_dir))
 
 
 def host_fetch_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fetch outcomes, bytes and time range per host."""
     return R.host_fetch_summary(crawl_docs(spark, table_dir))
 
 
 def round_status_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Attempts, distinct URLs and errors per round and status."""
     return R.round_status_summary(crawl_docs(spark, table_dir))
 
 
 def crawl_growth_by_round(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per round: attempts, URLs, new URLs, successes, running total."""
     return R.crawl_growth_by_round(crawl_docs(spark, table_dir))
 
 
 def redirect_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Requested URLs that ended at a different URL, with counts and rounds."""
     return R.redirect_pairs(crawl_docs(spark, table_dir))
 
 
 def fetch_staleness(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Last fetch, last success and its age in hours at the span's end."""
     return R.fetch_staleness(crawl_docs(spark, table_dir), CRAWL_SPAN_END)
 
 
 def approx_distinct_urls_by_host(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Theta-sketch estimate of distinct URLs per host."""
     return approx_hosts(crawl_docs(spark, table_dir))
 
 
 def approx_page_size_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Page count and approximate p50/p90/p99 page size per round."""
     return approx_sizes(crawl_docs(spark, table_dir))
 
 

@@ -43,16 +43,19 @@ def frontier_round(spark: SparkSession, table_dir: str, crawl_round: int = 4) ->
 
 
 def merge_document_store(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merge job: one preferred document per URL, written to a new store."""
     out = scratch_dir(spark, "merged-store")
     return J.merge_document_store(spark, crawl_docs(spark, table_dir), out, inputs=[table_dir])
 
 
 def export_pages_xml(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The XML export job: (url, title, xml) per document, written as XML files."""
     out = scratch_dir(spark, "pages-xml")
     return J.export_pages_xml(spark, crawl_docs(spark, table_dir), out, inputs=[table_dir])
 
 
 def recluster_document_store(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The store rewritten by host bucket, URL-ordered within each bucket."""
     out = scratch_dir(spark, "reclustered-store")
     return J.recluster_document_store(spark, crawl_docs(spark, table_dir), out, 3, inputs=[table_dir])
 

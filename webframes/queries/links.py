@@ -18,18 +18,22 @@ from webframes.sources.tables import crawl_docs, link_records, seed_lines
 
 
 def explode_outlinks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One edge row per stored link."""
     return FR.explode_outlinks(link_records(spark, table_dir))
 
 
 def tag_urls(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Record URLs tagged crawled and link targets tagged not crawled."""
     return FR.tag_urls(link_records(spark, table_dir))
 
 
 def url_status(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One crawled flag per tagged URL."""
     return FR.url_status(link_records(spark, table_dir))
 
 
 def next_frontier(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Link targets that are not the URL of any record."""
     return FR.next_frontier(link_records(spark, table_dir))
 
 
@@ -59,6 +63,7 @@ def followable_frontier(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def frontier_priority(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Frontier URLs ranked by distinct linking pages, then URL."""
     return FR.frontier_priority(link_records(spark, table_dir))
 
 
@@ -73,26 +78,32 @@ def validate_link_records(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def url_in_degree(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct linking pages and containing records per link target."""
     return G.url_in_degree(link_records(spark, table_dir))
 
 
 def top_linked_urls(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 100 targets with most distinct linking pages."""
     return G.top_linked_urls(link_records(spark, table_dir), 100)
 
 
 def approx_top_linked_urls(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Heavy-hitter link targets from a frequent-items sketch."""
     return approx_top(link_records(spark, table_dir), 100)
 
 
 def host_link_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Links and distinct pairs between hosts."""
     return G.host_link_matrix(link_records(spark, table_dir))
 
 
 def orphan_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fetched-with-200 URLs that no link record points to."""
     return R.orphan_pages(crawl_docs(spark, table_dir), link_records(spark, table_dir))
 
 
 def broken_links(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stored links to pages whose current fetch failed or errored."""
     return R.broken_links(crawl_docs(spark, table_dir), link_records(spark, table_dir))
 
 
@@ -103,10 +114,12 @@ def crawl_depth(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def link_rank(spark: SparkSession, table_dir: str) -> DataFrame:
+    """PageRank of every URL in the stored link graph."""
     return G.link_rank(link_records(spark, table_dir))
 
 
 def host_components(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Connected components of the host graph, labelled by least host."""
     return G.host_components(link_records(spark, table_dir))
 
 

@@ -32,6 +32,7 @@ def check_no_overlap(output: str, inputs: Iterable[str]) -> None:
 
 
 def round_path(table_dir: str, crawl_round: int) -> str:
+    """Folder of one round of a round-partitioned table."""
     return f"{table_dir.rstrip('/')}/crawl_round={int(crawl_round)}"
 
 

@@ -29,16 +29,20 @@ def read_table(spark: SparkSession, table_dir: str, name: str, spread: bool = Fa
 
 
 def seed_lines(spark, table_dir):
+    """The seed_lines table."""
     return read_table(spark, table_dir, "seed_lines")
 
 
 def http_replies(spark, table_dir, spread: bool = False):
+    """The http_replies table (the replay snapshot)."""
     return read_table(spark, table_dir, "http_replies", spread)
 
 
 def crawl_docs(spark, table_dir, spread: bool = False):
+    """The crawl_docs table (the document store)."""
     return read_table(spark, table_dir, "crawl_docs", spread)
 
 
 def link_records(spark, table_dir):
+    """The link_records table."""
     return read_table(spark, table_dir, "link_records")

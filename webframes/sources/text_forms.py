@@ -127,4 +127,5 @@ def write_lines(lines: DataFrame, folder: str, inputs=()) -> str:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Text files of a folder as one-column ``line`` rows."""
     return spark.read.text(folder).select(F.col("value").alias("line"))

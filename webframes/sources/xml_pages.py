@@ -29,5 +29,6 @@ def write_pages_xml(pages: DataFrame, folder: str, inputs=()) -> str:
 
 
 def read_pages_xml(spark: SparkSession, folder: str) -> DataFrame:
+    """XML page records read back with the declared (url, title) schema."""
     return (spark.read.schema(PAGE_SCHEMA).option("rowTag", "page")
             .option("ignoreSurroundingSpaces", "false").xml(folder))
