@@ -383,3 +383,10 @@ def test_followable_frontier(spark):
             found.update(links(r["html"], r["url"]))
     got = {r.url for r in link_queries.followable_frontier(spark, tdir()).collect()}
     assert got == found - seen
+
+
+def test_crawl_frontier_by_host(spark):
+    crawled = jobs.crawl_to_completion(spark, tdir()).collect()
+    want = collections.Counter((r.crawl_round, host(r.url)) for r in crawled)
+    got = {(r.crawl_round, r.host): r.urls for r in jobs.crawl_frontier_by_host(spark, tdir()).collect()}
+    assert got == dict(want)

@@ -147,3 +147,15 @@ def crawl_result(spark: SparkSession, crawl_dir: str) -> DataFrame:
     docs = read_rounds(spark, f"{crawl_dir}/documents", CRAWL_DOCS, done)
     return docs.select("url", "crawl_round", "status")
 
+
+
+def frontier_by_host(spark: SparkSession, crawl_dir: str) -> DataFrame:
+    """Per complete round of a stored crawl and host: how many URLs that
+    round attempted from that host (round 1: the seeds; later rounds: the
+    frontier the previous round found).  URLs without a host form one
+    group with host null."""
+    from webframes.functions.urls import url_host
+    done = completed_rounds(spark, crawl_dir)
+    frontier = read_rounds(spark, f"{crawl_dir}/frontier", URLS, done)
+    return (frontier.groupBy("crawl_round", url_host("url").alias("host"))
+            .agg(F.count(F.lit(1)).alias("urls")))

@@ -66,6 +66,14 @@ def crawl_to_completion(spark: SparkSession, table_dir: str) -> DataFrame:
     return C.crawl(spark, seed_lines(spark, table_dir), http_replies(spark, table_dir), out, 30)
 
 
+def crawl_frontier_by_host(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Crawl to completion, then count per round and host the URLs each
+    round attempted, read back from the crawl's stored frontiers."""
+    out = scratch_dir(spark, "crawl-hosts")
+    C.crawl(spark, seed_lines(spark, table_dir), http_replies(spark, table_dir), out, 30)
+    return C.frontier_by_host(spark, out)
+
+
 def scan_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Store documents by round, then read them back with the declared schema."""
     out = scratch_dir(spark, "documents")
