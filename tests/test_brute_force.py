@@ -390,3 +390,28 @@ def test_crawl_frontier_by_host(spark):
     want = collections.Counter((r.crawl_round, host(r.url)) for r in crawled)
     got = {(r.crawl_round, r.host): r.urls for r in jobs.crawl_frontier_by_host(spark, tdir()).collect()}
     assert got == dict(want)
+
+
+def test_crawl_round_report(spark):
+    latest = latest_replies(table("http_replies"))
+    frontier = sorted({clean(r["line"]) for r in table("seed_lines")} - {""})
+    attempted, want, rnd = set(), [], 1
+    while frontier and rnd <= 30:
+        found, found_count, ok, failed = set(), 0, 0, 0
+        for u in frontier:
+            attempted.add(u)
+            rep = latest.get(u)
+            status = rep["status"] if rep else 404
+            body = rep["body"] if rep else None
+            page = body.decode("utf-8", "replace") if body is not None else None
+            ls = links(page, u)
+            found.update(ls)
+            found_count += len(ls)
+            ok += status == 200
+            failed += status is None or status >= 400
+        nxt = sorted(found - attempted)
+        want.append((rnd, len(frontier), ok, failed, found_count, len(nxt)))
+        frontier = nxt
+        rnd += 1
+    got = sorted(tuple(r) for r in jobs.crawl_round_report(spark, tdir()).collect())
+    assert got == want

@@ -159,3 +159,27 @@ def frontier_by_host(spark: SparkSession, crawl_dir: str) -> DataFrame:
     frontier = read_rounds(spark, f"{crawl_dir}/frontier", URLS, done)
     return (frontier.groupBy("crawl_round", url_host("url").alias("host"))
             .agg(F.count(F.lit(1)).alias("urls")))
+
+
+def round_report(spark: SparkSession, crawl_dir: str) -> DataFrame:
+    """Per complete round of a stored crawl: URLs attempted, 200 replies,
+    failures (no status, or 400 and above, including misses as 404), links
+    found (array elements, repeats across pages counted) and the size of
+    the frontier it left for the next round.  One row per round, so the
+    final joins are bounded by the round count."""
+    done = completed_rounds(spark, crawl_dir)
+    docs = read_rounds(spark, f"{crawl_dir}/documents", CRAWL_DOCS, done)
+    links = read_rounds(spark, f"{crawl_dir}/links", CRAWL_LINKS, done)
+    nxt = read_rounds(spark, f"{crawl_dir}/frontier", URLS, [r + 1 for r in done])
+    attempts = docs.groupBy("crawl_round").agg(
+        F.count(F.lit(1)).alias("attempted"),
+        F.count(F.when(F.col("status") == 200, 1)).alias("ok"),
+        F.count(F.when(F.col("status").isNull() | (F.col("status") >= 400), 1)).alias("failed"))
+    found = links.groupBy("crawl_round").agg(
+        F.coalesce(F.sum(F.size("outlinks")), F.lit(0)).cast("long").alias("links_found"))
+    queued = (nxt.groupBy((F.col("crawl_round") - 1).alias("crawl_round"))
+              .agg(F.count(F.lit(1)).alias("next_frontier")))
+    return (attempts.join(found, "crawl_round", "left").join(queued, "crawl_round", "left")
+            .select("crawl_round", "attempted", "ok", "failed",
+                    F.coalesce("links_found", F.lit(0)).cast("long").alias("links_found"),
+                    F.coalesce("next_frontier", F.lit(0)).cast("long").alias("next_frontier")))

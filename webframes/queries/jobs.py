@@ -74,6 +74,14 @@ def crawl_frontier_by_host(spark: SparkSession, table_dir: str) -> DataFrame:
     return C.frontier_by_host(spark, out)
 
 
+def crawl_round_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Crawl to completion, then summarise each stored round: attempts,
+    successes, failures, links found and next frontier size."""
+    out = scratch_dir(spark, "crawl-report")
+    C.crawl(spark, seed_lines(spark, table_dir), http_replies(spark, table_dir), out, 30)
+    return C.round_report(spark, out)
+
+
 def scan_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Store documents by round, then read them back with the declared schema."""
     out = scratch_dir(spark, "documents")
