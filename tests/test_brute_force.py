@@ -63,8 +63,12 @@ def clean(s):
     return EDGE.sub("", s)
 
 
-@pytest.mark.parametrize("scale", [SCALE, "odd"])
-def test_crawl_to_completion(spark, scale):
+@pytest.mark.parametrize("scale,per_bucket", [(SCALE, None), ("odd", None), ("odd", 10)])
+def test_crawl_to_completion(spark, scale, per_bucket, monkeypatch):
+    if per_bucket:
+        # Small buckets, so rounds with few URLs read only their snapshot buckets.
+        from webframes.plans import crawl as crawl_plan
+        monkeypatch.setattr(crawl_plan, "SNAPSHOT_URLS_PER_BUCKET", per_bucket)
     latest = latest_replies(table("http_replies", scale))
     frontier = sorted({clean(r["line"]) for r in table("seed_lines", scale)} - {""})
     attempted, expected, rnd = set(), {}, 1

@@ -63,21 +63,37 @@ def completed_rounds(spark: SparkSession, crawl_dir: str) -> list[int]:
     return sorted(int(r[0]) for r in markers.select("crawl_round").distinct().collect())
 
 
-def _snapshot(spark: SparkSession, replies: DataFrame, crawl_dir: str) -> DataFrame:
-    """The latest reply per URL, stored once per crawl.  It counts as stored
-    only once its marker exists, so a write cut off by a failure is redone."""
+def _snapshot(spark: SparkSession, replies: DataFrame, crawl_dir: str) -> tuple[DataFrame, int]:
+    """The latest reply per URL, stored once per crawl in URL-hash bucket
+    folders (about 50,000 URLs per bucket), so that a round reads only the
+    buckets its frontier touches.  It counts as stored only once its marker
+    (which records the bucket count) exists, so a cut-off write is redone."""
     path = f"{crawl_dir}/snapshot"
-    if _exists(spark, f"{crawl_dir}/snapshot_complete", MARKER) is None:
-        latest_replies(replies).drop("replies").write.mode("overwrite").parquet(path)
-        (spark.createDataFrame([(0,)], MARKER).coalesce(1).write.mode("overwrite")
+    marker = _exists(spark, f"{crawl_dir}/snapshot_complete", MARKER)
+    if marker is None:
+        buckets = max(1, min(MAX_SNAPSHOT_BUCKETS, -(-replies.count() // SNAPSHOT_URLS_PER_BUCKET)))
+        latest = latest_replies(replies).drop("replies").withColumn("bucket", _bucket_of(buckets))
+        latest.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        (spark.createDataFrame([(buckets,)], MARKER).coalesce(1).write.mode("overwrite")
          .parquet(f"{crawl_dir}/snapshot_complete"))
-    return spark.read.schema(_SNAPSHOT).parquet(path)
+    else:
+        buckets = int(marker.first()[0])
+    return spark.read.schema(_SNAPSHOT).parquet(path), buckets
+
+
+MAX_SNAPSHOT_BUCKETS = 4096
+SNAPSHOT_URLS_PER_BUCKET = 50_000
+
+
+def _bucket_of(buckets: int):
+    return F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
 
 
 _SNAPSHOT = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("reply_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()), T.StructField("status", T.IntegerType()),
     T.StructField("error", T.StringType()), T.StructField("body", T.BinaryType()),
+    T.StructField("bucket", T.IntegerType()),
 ])
 
 
@@ -89,13 +105,19 @@ def frontier_size(spark: SparkSession, crawl_dir: str, crawl_round: int) -> tupl
 
 
 def run_round(spark: SparkSession, crawl_dir: str, crawl_round: int, snapshot: DataFrame,
-              size: tuple[int, int] | None = None) -> tuple[int, int]:
+              size: tuple[int, int] | None = None, buckets: int = 1) -> tuple[int, int]:
     """Run one round from its stored frontier; returns the size of the next
     round's frontier."""
     frontier = read_rounds(spark, f"{crawl_dir}/frontier", URLS, [crawl_round]).select("url")
     rows, size_bytes = size if size is not None else frontier_size(spark, crawl_dir, crawl_round)
     small = rows <= MAX_BROADCAST_ROWS and size_bytes + 16 * rows <= MAX_BROADCAST_BYTES
-    docs = replay_fetch(frontier, None, crawl_round, snapshot=snapshot, urls_small=small)
+    if buckets > 1 and rows < buckets:
+        # Few URLs: read only the snapshot buckets they hash to (partition
+        # pruning); the bucket list is bounded by the bucket count.
+        touched = [int(r[0]) for r in frontier.select(_bucket_of(buckets)).distinct().collect()]
+        snapshot = snapshot.filter(F.col("bucket").isin(touched))
+    docs = replay_fetch(frontier, None, crawl_round, snapshot=snapshot.drop("bucket"),
+                        urls_small=small)
     docs = docs.select("url", "redirect_from", "html", "status", "error")
     write_round(docs, f"{crawl_dir}/documents", crawl_round)
     stored = read_rounds(spark, f"{crawl_dir}/documents", CRAWL_DOCS, [crawl_round])
@@ -125,7 +147,7 @@ def crawl(spark: SparkSession, seed_lines: DataFrame, replies: DataFrame, crawl_
     planned stop; calling again resumes from the last complete round.
     """
     done = completed_rounds(spark, crawl_dir)
-    snapshot = _snapshot(spark, replies, crawl_dir)
+    snapshot, buckets = _snapshot(spark, replies, crawl_dir)
     if not done:
         seeds = dedup_urls(seed_lines).withColumn("crawl_round", F.lit(1))
         write_round(seeds, f"{crawl_dir}/frontier", 1)
@@ -135,7 +157,7 @@ def crawl(spark: SparkSession, seed_lines: DataFrame, replies: DataFrame, crawl_
     pending = frontier_size(spark, crawl_dir, r) if r <= max_rounds else (0, 0)
     ran = 0
     while pending[0] > 0 and r <= max_rounds and (stop_after is None or ran < stop_after):
-        pending = run_round(spark, crawl_dir, r, snapshot, pending)
+        pending = run_round(spark, crawl_dir, r, snapshot, pending, buckets)
         r += 1
         ran += 1
     return crawl_result(spark, crawl_dir)
