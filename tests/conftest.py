@@ -34,9 +34,9 @@ def spark():
 def norm(v):
     """Comparable form of a value from Spark or DuckDB."""
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        # Spark hands back naive local times, DuckDB and Arrow aware ones;
+        # both become naive UTC.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (list, tuple)):
