@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root, rows_of
+from tests.conftest import data_root, norm, rows_of
 from tests.plain_python import links
 from webframes.queries import documents, jobs, links as link_queries, replies, seeds, streams
 
@@ -274,7 +274,7 @@ def test_streams_equal_batch(spark):
             t = r["fetched_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
             start = t.replace(hour=t.hour // 6 * 6, minute=0, second=0, microsecond=0)
             counts[(host(r["url"]), start)] += 1
-    got = {(r.host, r.window_start): (r.window_end - r.window_start, r.fetches)
+    got = {(r.host, norm(r.window_start)): (r.window_end - r.window_start, r.fetches)
            for r in streams.stream_host_fetch_windows(spark, tdir()).collect()}
     assert got == {k: (dt.timedelta(hours=6), n) for k, n in counts.items()}
 
@@ -330,7 +330,6 @@ def test_validate_documents(spark):
                 want.append((r["url"], r["crawl_round"], r["fetched_at"], "duplicate"))
             seen[key] += 1
     got = rows_of(documents.validate_documents(spark, tdir()))
-    from tests.conftest import norm
     assert got == sorted((tuple(norm(x) for x in w) for w in want), key=repr)
 
 
