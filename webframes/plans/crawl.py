@@ -20,7 +20,7 @@ driver memory, carry the state between rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -129,9 +129,15 @@ def run_round(spark: SparkSession, crawl_dir: str, crawl_round: int, snapshot: D
              .select(F.explode("outlinks").alias("url")).distinct())
     attempted = read_rounds(spark, f"{crawl_dir}/documents", CRAWL_DOCS,
                             range(1, crawl_round + 1)).select("url")
-    nxt = found.join(attempted, "url", "left_anti")
+    # The next frontier's size is observed while it is written, instead of
+    # by a second job over the stored rows.
+    seen = Observation(f"frontier-{crawl_round + 1}")
+    nxt = found.join(attempted, "url", "left_anti").observe(
+        seen, F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length("url")), F.lit(0)).cast("long").alias("b"))
     write_round(nxt, f"{crawl_dir}/frontier", crawl_round + 1)
-    size = frontier_size(spark, crawl_dir, crawl_round + 1)
+    stats = seen.get
+    size = (int(stats["n"]), int(stats["b"]))
     (spark.createDataFrame([(crawl_round,)], MARKER).coalesce(1).write.mode("overwrite")
      .parquet(f"{crawl_dir}/complete/crawl_round={crawl_round}"))
     return size
