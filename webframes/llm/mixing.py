@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 #: The mix is dealt in about this many blocks; documents of a source that share a shard, on average.
-BLOCKS, DOCUMENTS_PER_SHARD = 1_000_000, 20_000
+BLOCKS, DOCUMENTS_PER_SHARD = 1_000_000, 4_000
 #: A word is a run of anything but ASCII white space.
 WORD, GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]+"
 

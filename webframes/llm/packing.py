@@ -14,8 +14,9 @@ and its last stretch is cut at powers of two, lengths that need no padding.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ END_OF_DOCUMENT = 2
 #: Tokens packed at a time by one task, and the room below which a window counts as full.
 BLOCK_TOKENS, CLOSED_BELOW = 8_000_000, 32
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 ID_BYTES = 4
 
 
@@ -58,20 +59,19 @@ class WordTokenizer:
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
             text = f" {self.SEPARATOR} ".join(some)
-            ids = self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            start = 0
-            for word in some[:-1]:
-                end = ids.index(self.mark, start)
-                self.known[word] = _id_bytes(ids[start:end])
-                start = end + 1
-            self.known[some[-1]] = _id_bytes(ids[start:])
+            ids = np.array(self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)) * ID_BYTES
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(some, ends.tolist()):
+                self.known[word] = raw[start:end]
+                start = end + ID_BYTES
         rest = [w for w in new if not w or self.SEPARATOR in w]
         for word, found in zip(rest, self.encoder.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[word] = _id_bytes(found.ids)
 
 
-def _id_bytes(ids: Iterable[int]) -> bytes:
-    return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
+def _id_bytes(ids: Sequence[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 class RoomIndex:

@@ -3,16 +3,52 @@ operator to a whole table and returns a compact form of its full result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webframes.llm import mixing, packing, sharding
+from webframes.llm import language, mixing, near_vectors, neighbours, packing, quality, sharding, toxicity
 
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Scores from which a document counts as having the label.
+LEAST_SCORE = 0.3
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept apart from learning, by its doc_id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's probability of being toxic; a quarter of the documents
+    is kept apart from learning."""
+    apart = _held_out(4, 2)
+    scored = toxicity.score_toxicity(_table(spark, table_dir, "documents"), _table(spark, table_dir, "labels"), ~apart)
+    return scored.select("doc_id", apart.alias("held_out"), "score",
+                         (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's probability of being of good quality; a fifth of the
+    documents is kept apart from learning."""
+    apart = _held_out(5, 0)
+    scored = quality.score_quality(_table(spark, table_dir, "documents"), _table(spark, table_dir, "labels"), ~apart,
+                                   metadata=["n_chars"])
+    return scored.select("doc_id", apart.alias("held_out"), "score",
+                         (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's language; a third of the documents is kept apart from
+    learning."""
+    apart = _held_out(3, 1)
+    found = language.identify_language(_table(spark, table_dir, "documents"), ~apart)
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
 def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document packed into 4,096-token sequences; the ids of each
     piece are given by their CRC-32."""
@@ -34,3 +70,15 @@ def equal_byte_shards(spark: SparkSession, table_dir: str) -> DataFrame:
     placed = sharding.shard_documents(_table(spark, table_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_neighbours(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one, by inner product."""
+    vectors = _table(spark, table_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.filter(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def embedding_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every embedding's group of near duplicates (cosine 0.98 or more, same
+    label) and the number of its direct links."""
+    return near_vectors.near_duplicate_vectors(_table(spark, table_dir, "embeddings"))
