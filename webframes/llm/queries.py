@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webframes.llm import language, mixing, near_vectors, neighbours, packing, quality, sharding, toxicity
+from webframes.llm import language, mixing, near_documents, near_vectors, neighbours, packing, quality, sharding, toxicity
 
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,9 @@ def embedding_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every embedding's group of near duplicates (cosine 0.98 or more, same
     label) and the number of its direct links."""
     return near_vectors.near_duplicate_vectors(_table(spark, table_dir, "embeddings"))
+
+
+def document_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's group of near duplicates (three quarters of the
+    five-word shingles in common, or more)."""
+    return near_documents.near_duplicate_documents(_table(spark, table_dir, "documents"))
