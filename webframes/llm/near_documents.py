@@ -7,12 +7,13 @@ is entered under every chunk with each value left out in turn: 32 exact keys
 that bring all such pairs together.  At a similarity of 0.75, signatures that
 differ in more places still share a key in all but 2 of 100,000 cases.
 
-Pairs within a key are not listed.  First every document is verified against
-the least one under its key, on full shingle sets.  Then only those that did
-not end up in that one's component are verified against documents of other
-components.  So a group of thousands of near copies costs about one
-verification for each copy, and no link between components is missed.
-Documents with equal sets are compared once.
+Pairs within a key are not listed.  Documents that are connected through keys
+form a candidate group, and each group is searched as a whole, on full shingle
+sets: from one document to those it links, and on from each of them to the
+documents not yet reached.  So a group of thousands of near copies costs a few
+scans of the group, and no link between components is missed.  A group too
+large for one task is searched in pairs of blocks.  Documents with equal sets
+are compared once.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from webframes.session import checkpoint_root
 
 SHINGLE_WORDS, LEAST_PERCENT = 5, 75
 CHUNKS, CHUNK_VALUES, VALUE_BITS = 8, 4, 16
+#: Shingles that are searched together, on average.
+BLOCK_SHINGLES = 2_000_000
 U = np.uint64
 
 
@@ -119,15 +122,64 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(list_them, "doc_id long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _shingle_sets(docs.join(wanted, "doc_id", "left_semi")).checkpoint()
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.filter(shared * 100 >= (F.size("x") + F.size("y") - shared) * LEAST_PERCENT).select("a", "b")
+def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links (positions in ``sets``) that join all sets similar enough to one
+    another, directly or through others."""
+    places = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    own = np.split(places, np.cumsum(sizes)[:-1])
+    marked, links = np.zeros(len(places), bool), []
+    left, reached = np.arange(len(sets)), []
+    rest, starts = places, np.cumsum(sizes) - sizes
+    while len(left):
+        hit = np.zeros(len(left), bool)
+        if reached:
+            i = reached.pop()
+            marked[own[i]] = True
+            shared = np.add.reduceat(marked[rest], starts, dtype=np.int64)
+            marked[own[i]] = False
+            hit = shared * 100 >= (sizes[left] + sizes[i] - shared) * LEAST_PERCENT
+            links += [(i, j) for j in left[hit].tolist()]
+        else:
+            hit[0] = True
+        if hit.any():
+            reached += left[hit].tolist()
+            rest, left = rest[np.repeat(~hit, sizes[left])], left[~hit]
+            starts = np.cumsum(sizes[left]) - sizes[left]
+    return links
+
+
+def _links_within(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join the documents of each candidate group (rep, n,
+    group) as far as their shingle sets are similar enough."""
+    sizes = groups.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    units = max(1, (groups.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES * 2)
+    several, last = F.col("blocks") > 1, F.col("blocks") - 1
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    # Small groups share a unit of work; of a large one, every two blocks are a unit.
+    dealt = (groups.join(sizes, "group").withColumn("own", block)
+             .withColumn("other", F.explode(F.when(several, F.array_remove(F.sequence(F.lit(0), last), F.col("own")))
+                                            .otherwise(F.array(F.lit(0)))))
+             .select(F.col("rep").alias("doc_id"), "group",
+                     F.when(several, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(units))).alias("unit"),
+                     F.when(several, F.least("own", "other")).otherwise(-1).alias("low"), F.greatest("own", "other").alias("high")))
+    wanted = groups.select(F.col("rep").alias("doc_id"))
+    sets = _shingle_sets(docs.join(wanted, "doc_id", "left_semi"))
+
+    def search(unit: pa.Table) -> pa.Table:
+        unit = unit.sort_by("group")
+        doc_ids, group = unit.column("doc_id").to_numpy(), unit.column("group").to_numpy()
+        lists = unit.column("shingles").combine_chunks()
+        values, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+        links, edges = [], [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+        for low, high in zip(edges, edges[1:]):
+            own = [values[ends[i - 1] if i else 0:ends[i]] for i in range(low, high)]
+            links += [(low + i, low + j) for i, j in spanning_links(own)]
+        at = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": doc_ids[at[:, 0]], "b": doc_ids[at[:, 1]]})
+
+    return (sets.filter(F.size("shingles") > 0).join(dealt, "doc_id")
+            .groupBy("unit", "low", "high").applyInArrow(search, "a long, b long"))
 
 
 def near_duplicate_documents(docs: DataFrame) -> DataFrame:
@@ -144,30 +196,13 @@ def near_duplicate_documents(docs: DataFrame) -> DataFrame:
     classes = (sketches.filter(F.col("same").isNotNull() & F.col("doc_id").isNotNull())
                .groupBy("same").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"),
                                     F.first("keys").alias("keys")))
-    entries = classes.select(F.explode("keys").alias("key"), "rep", "n")
-    first = (entries.groupBy("key").agg(F.min(F.struct("rep", "n")).alias("first"), F.count(F.lit(1)).alias("entries"))
-             .filter(F.col("entries") > 1).select("key", "first"))
-    shared = (entries.join(first, "key")
-              .select("key", "rep", "n", F.col("first.rep").alias("least"), F.col("first.n").alias("least_n")).checkpoint())
-
-    def sizes_allow(m: str, n: str):
-        return F.least(m, n) * 100 >= F.greatest(m, n) * LEAST_PERCENT
-
-    with_least = (shared.filter((F.col("rep") != F.col("least")) & sizes_allow("n", "least_n"))
-                  .select(F.col("least").alias("a"), F.col("rep").alias("b")).distinct())
-    links = _verified(with_least, docs).checkpoint()
-    found = connected_components(links).checkpoint()
-    home = (shared.join(found.withColumnRenamed("node", "rep"), "rep", "left")
-            .join(found.select(F.col("node").alias("least"), F.col("component").alias("_least_home")), "least", "left")
-            .select("key", "rep", "n", F.coalesce("component", "rep").alias("home"),
-                    F.coalesce("_least_home", "least").alias("least_home"), "least"))
-    strays = home.filter(F.col("home") != F.col("least_home")).select(
-        "key", F.col("rep").alias("stray"), F.col("n").alias("stray_n"), F.col("home").alias("stray_home"))
-    across = (strays.join(home, "key")
-              .filter((F.col("home") != F.col("stray_home")) & (F.col("rep") != F.col("least")) & sizes_allow("n", "stray_n"))
-              .select(F.least("rep", "stray").alias("a"), F.greatest("rep", "stray").alias("b")).distinct())
-    more = _verified(across, docs)
-    components = connected_components(links.unionByName(more))
+    entries = classes.select(F.explode("keys").alias("key"), "rep")
+    least = (entries.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("_most"))
+             .filter(F.col("a") < F.col("_most")).select("key", "a"))
+    together = entries.join(least, "key").select("a", F.col("rep").alias("b")).distinct()
+    groups = (connected_components(together).select(F.col("node").alias("rep"), F.col("component").alias("group"))
+              .join(classes.groupBy("rep").agg(F.max("n").alias("n")), "rep").checkpoint())
+    components = connected_components(_links_within(groups, docs))
     members = (classes.select("same", "rep").join(components.withColumnRenamed("node", "rep"), "rep", "left")
                .select("same", F.coalesce("component", "rep").alias("component")))
     placed = (sketches.join(members, "same", "left")
