@@ -15,11 +15,12 @@ from collections.abc import Iterator, Sequence
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webframes.llm.word_tables import WordTable, in_slices, sample_by_class, sigmoid
+from webframes.llm.word_tables import DOCUMENTS_AT_ONCE, WordTable, in_slices, sample_by_class, sigmoid
 
 BUCKETS, FACTORS = 1 << 16, 8
 #: Labelled documents of each class that the model is learnt from.
@@ -59,13 +60,12 @@ def bucket(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "replace")) % BUCKETS
 
 
-def _measures(batch: pa.RecordBatch, metadata: Sequence[str]) -> tuple[list[list[str]], np.ndarray]:
-    """Distinct words, and statistics and metadata, of each text."""
-    texts = [t or "" for t in batch.column("text").to_pylist()]
+def _measures(texts: Sequence[str | None], metadata: Sequence[np.ndarray]) -> tuple[list[list[str]], np.ndarray]:
+    """Distinct words, and statistics and metadata (NaN: missing), of each text."""
+    texts = [t or "" for t in texts]
     words = [t.lower().split() for t in texts]
     dense = [np.array([structure(t, w) for t, w in zip(texts, words)])]
-    for i in range(len(metadata)):
-        value = np.array(batch.column(f"m{i}").to_pylist(), float)  # null becomes NaN
+    for value in metadata:
         dense.append(np.column_stack([np.log1p(np.abs(np.nan_to_num(value, posinf=0, neginf=0))) / 12, np.isnan(value)]))
     return [list(set(w)) for w in words], np.column_stack(dense)
 
@@ -102,7 +102,8 @@ def _fit(sample: DataFrame, metadata: Sequence[str]) -> FactorisationMachine:
     """Learn from (text, label, metadata) rows, described where they lie."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in in_slices(batches):
-            words, dense = _measures(some, metadata)
+            words, dense = _measures(some.column("text").to_pylist(), [
+                np.array(some.column(f"m{i}").to_pylist(), float) for i in range(len(metadata))])
             yield pa.RecordBatch.from_arrays(
                 [some.column("label"), pa.array([np.unique([bucket(w) for w in ws]).astype("<i4").tobytes() for ws in words]),
                  pa.array([row.astype("<f8").tobytes() for row in dense])], names=["label", "words", "dense"])
@@ -122,6 +123,43 @@ def _fit(sample: DataFrame, metadata: Sequence[str]) -> FactorisationMachine:
     return machine
 
 
+def _scorer(docs: DataFrame, labels: DataFrame, may_learn: str | Column, metadata: Sequence[str]) -> Column:
+    """Learn from the labels, and return the score of a row of ``docs``."""
+    known = (labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).filter(may_learn)
+             .groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")))
+    columns = [F.col(c).cast("double") for c in metadata]
+    # A bounded number of labels is chosen before any text is read.
+    chosen = sample_by_class(known, "label", "doc_id", TRAINING_ROWS)
+    machine = _fit(docs.select("doc_id", "text", *(c.alias(f"m{i}") for i, c in enumerate(columns)))
+                   .join(F.broadcast(chosen), "doc_id").drop("doc_id"), metadata)
+    model = docs.sparkSession.sparkContext.broadcast(
+        (np.column_stack([machine.table, (machine.table[:, 1:] ** 2).sum(1)]).astype(np.float32), machine.bias))
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        weights, bias = model.value
+        table = WordTable(lambda words: weights[[bucket(w) for w in words]])
+        for columns in batches:
+            found = [_score(table, weights[BUCKETS:], bias, [c.iloc[at:at + DOCUMENTS_AT_ONCE] for c in columns])
+                     for at in range(0, len(columns[0]), DOCUMENTS_AT_ONCE)]
+            yield pd.Series(np.concatenate(found) if found else np.zeros(0))
+
+    return score("text", F.lit(0.0), *columns)
+
+
+def _score(table: WordTable, own: np.ndarray, bias: float, columns: list[pd.Series]) -> np.ndarray:
+    text, _, *metadata = columns
+    words, dense = _measures(text.tolist(), [m.to_numpy(float) for m in metadata])
+    full = np.flatnonzero([bool(w) for w in words])
+    sums, squares = dense @ own[:, :-1], dense ** 2 @ own[:, -1]
+    if len(full):
+        found = np.add.reduceat(*table.look_up([words[i] for i in full]))
+        n = np.array([len(words[i]) for i in full])
+        sums[full] += found[:, :-1] / np.sqrt(n)[:, None]
+        squares[full] += found[:, -1] / n
+    return sigmoid(bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(1) - squares) / 2)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, may_learn: str | Column = "true",
                   metadata: Sequence[str] = ()) -> DataFrame:
     """Probability that each row of ``docs`` (doc_id, text) is of good quality.
@@ -134,43 +172,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, may_learn: str | Column =
     Returns doc_id and score, one row per input row.
 
     A null text is scored as an empty one, from its metadata and the absence
-    of words.  Without any labels every score is 1/2.
+    of words.  Without any labels every score is about 1/2.
     """
-    known = (labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).filter(may_learn)
-             .groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")))
-    columns = [F.col(c).cast("double").alias(f"m{i}") for i, c in enumerate(metadata)]
-    # A bounded number of labels is chosen before any text is read.
-    chosen = sample_by_class(known, "label", "doc_id", TRAINING_ROWS)
-    sample = docs.select("doc_id", "text", *columns).join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    machine = _fit(sample, metadata)
-    factors = machine.table[:, 1:]
-    model = docs.sparkSession.sparkContext.broadcast(
-        (np.column_stack([machine.table, (factors ** 2).sum(1)]).astype(np.float32), machine.bias))
-    key = docs.schema["doc_id"].dataType.simpleString()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = model.value
-        table = WordTable(lambda words: weights[[bucket(w) for w in words]])
-        for some in in_slices(batches):
-            words, dense = _measures(some, metadata)
-            full = np.flatnonzero([bool(w) for w in words])
-            own = weights[BUCKETS:]
-            sums, squares = dense @ own[:, :-1], dense ** 2 @ own[:, -1]
-            if len(full):
-                found = np.add.reduceat(*table.look_up([words[i] for i in full]))
-                n = np.array([len(words[i]) for i in full])
-                sums[full] += found[:, :-1] / np.sqrt(n)[:, None]
-                squares[full] += found[:, -1] / n
-            pairs = ((sums[:, 1:] ** 2).sum(1) - squares) / 2
-            yield pa.RecordBatch.from_arrays(
-                [some.column("doc_id"), pa.array(sigmoid(bias + sums[:, 0] + pairs))], names=["doc_id", "score"])
-
-    return docs.select("doc_id", "text", *columns).mapInArrow(score, f"doc_id {key}, score double")
+    return docs.select("doc_id", _scorer(docs, labels, may_learn, metadata).alias("score"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3, metadata: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``docs`` whose document scores at least ``least``; a
-    document with several rows is kept if one of them does, and rows without a
-    doc_id are dropped."""
-    good = score_quality(docs, labels, metadata=metadata).filter(F.col("score") >= least)
-    return docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` that score at least ``least``."""
+    return docs.filter(_scorer(docs, labels, "true", metadata) >= least)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webframes.llm import language, mixing, near_documents, near_vectors, neighbours, packing, quality, sharding, toxicity
+from webframes.llm import language, mixing, near_documents, near_vectors, neighbours, packing, quality, repeated_passages, sharding, toxicity
 
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,11 @@ def document_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's group of near duplicates (three quarters of the
     five-word shingles in common, or more)."""
     return near_documents.near_duplicate_documents(_table(spark, table_dir, "documents"))
+
+
+def passage_removal(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much of every document is repeated passages of 400 bytes or more,
+    and the SHA-256 of what is left without them."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, table_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", F.col("removed").alias("n_removed"),
+                      F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
