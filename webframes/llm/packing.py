@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 
 END_OF_DOCUMENT = 2
 #: Tokens packed at a time by one task, and the room below which a window counts as full.
-BLOCK_TOKENS, CLOSED_BELOW = 8_000_000, 32
+BLOCK_TOKENS, CLOSED_BELOW = 4_000_000, 32
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 ID_BYTES = 4
 
 

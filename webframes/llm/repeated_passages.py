@@ -30,7 +30,7 @@ from webframes.session import checkpoint_root
 PASSAGE, ANCHOR, CELL = 400, 100, 32
 CORE_CELLS = (PASSAGE - CELL + 1) // CELL
 #: Bytes of stretches whose suffixes are sorted together, on average.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 #: Above the number of passage starts in any run.
 RUN = 1 << 31
 U = np.uint64
