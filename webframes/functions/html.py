@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from webframes.functions.tags import attribute
+
 # The title element as the export defines it: case-sensitive, shortest span,
 # and (Java '.' semantics) no U+0085, U+2028 or U+2029 inside.
 TITLE = r"<title>(.*?)</title>"
@@ -12,10 +14,6 @@ TITLE = r"<title>(.*?)</title>"
 META_SPAN = r"<meta.*?/>"
 # A meta tag: '<meta' plus white space, any case, up to the next '>'.
 META_TAG = r"(?i)<meta\s[^>]*>"
-# A name attribute equal to robots, any case and quoting.
-ROBOTS_NAME = r"(?i)\sname\s*=\s*[\"']?robots[\"'\s/>]"
-# The content attribute's value, any quoting.
-CONTENT = r"(?i)\scontent\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)"
 # Directive words that forbid indexing or following.
 NOINDEX = r"(?i)\b(noindex|none)\b"
 NOFOLLOW = r"(?i)\b(nofollow|none)\b"
@@ -63,7 +61,7 @@ def robots_allows(html, directive: str) -> Column:
     tags = F.regexp_extract_all(_col(html), F.lit(META_TAG), 0)
     blocked = F.exists(
         tags,
-        lambda t: t.rlike(ROBOTS_NAME) & F.regexp_extract(t, CONTENT, 1).rlike(words),
+        lambda t: (F.lower(attribute(t, "name")) == "robots") & attribute(t, "content").rlike(words),
     )
     return F.when(_col(html).isNotNull(), ~blocked)
 

@@ -13,18 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from webframes.functions.tags import attribute, tags
 from webframes.functions.urls import SCHEME, clean_line
 
-# Comments (to '-->' or the end) and script elements (to '</script>' or the
-# end), found left to right so a marker inside the other is ignored.
-HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)"
-# An <a> tag's href value: earlier attributes are skipped one by one, so an
-# attribute such as data-href or a quoted '>' does not confuse the match.
-# A value with an unclosed quote, or a tag cut off before its '>', is no tag.
-A_HREF = (
-    r"(?i)<a(?:\s+(?!href\s*=)[^\s=>]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"']+))?)*?"
-    r"\s+href\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*|)(?=[^>]*>)"
-)
 # Generic URI split of RFC 3986 appendix B, applied to the base URL.
 URI_PARTS = r"^(?s)(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$"
 # Parts of a reference once its scheme (if any) is removed.
@@ -112,17 +103,10 @@ def resolve_reference(ref, base) -> Column:
     return _resolve(_col(ref), _Base(_col(base)))
 
 
-def _unquote(v: Column) -> Column:
-    quoted = v.startswith('"') | v.startswith("'")
-    return F.when(quoted, F.substr(v, F.lit(2), F.length(v) - 2)).otherwise(v)
-
-
 def raw_hrefs(html) -> Column:
     """href values of <a> tags outside comments and scripts, unquoted and
     with '&amp;' decoded, in document order (repeats kept)."""
-    visible = F.regexp_replace(_col(html), HIDDEN, " ")
-    values = F.regexp_extract_all(visible, F.lit(A_HREF), 1)
-    return F.transform(values, lambda v: F.replace(_unquote(v), F.lit("&amp;"), F.lit("&")))
+    return F.transform(tags(_col(html), "a"), lambda t: F.replace(attribute(t, "href"), F.lit("&amp;"), F.lit("&")))
 
 
 def is_followable_href(v: Column) -> Column:

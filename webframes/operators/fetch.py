@@ -88,15 +88,23 @@ def _http_transport(user_agent: str) -> Transport:
     import urllib.error
     import urllib.request
 
+    # Only http and https, after redirects too: no local files, no ftp.
+    opener = urllib.request.OpenerDirector()
+    for handler in ("HTTPHandler", "HTTPSHandler", "HTTPDefaultErrorHandler", "HTTPRedirectHandler",
+                    "HTTPErrorProcessor", "UnknownHandler"):
+        opener.add_handler(getattr(urllib.request, handler)())
+
     def fetch(url: str, timeout: float, max_bytes: int):
         req = urllib.request.Request(url, headers={"User-Agent": user_agent})
         try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
+            with opener.open(req, timeout=timeout) as resp:
                 body = resp.read(max_bytes + 1)
                 err = "truncated at size cap" if len(body) > max_bytes else None
                 return resp.status, body[:max_bytes], err
         except urllib.error.HTTPError as e:
-            return e.code, e.read(max_bytes) if e.fp else None, str(e)
+            body = e.read(max_bytes + 1) if e.fp else None
+            cut = "; truncated at size cap" if body and len(body) > max_bytes else ""
+            return e.code, body and body[:max_bytes], str(e) + cut
         except Exception as e:
             return None, None, f"{type(e).__name__}: {e}"
 

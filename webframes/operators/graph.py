@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webframes.functions.urls import url_host
+from webframes.operators.components import connected_components
 from webframes.operators.frontier import linking_pages
 from webframes.session import checkpoint_root, partitions_for, shuffle_partitions
 
@@ -78,7 +79,7 @@ def crawl_depth(starts: DataFrame, links: DataFrame, max_depth: int | None = Non
 
 
 def link_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
-              max_iterations: int = 1000, block: int = 10) -> DataFrame:
+              block: int = 10) -> DataFrame:
     """PageRank over the stored link graph.
 
     Nodes are all record urls and link targets; edges are distinct
@@ -98,10 +99,10 @@ def link_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     edges = (record_edges(links).filter(F.col("src") != F.col("dst")).distinct()
              .checkpoint())
     with shuffle_partitions(spark, partitions_for(spark, edges.count())):
-        return _power_iteration(spark, links, edges, damping, tolerance, max_iterations, block)
+        return _power_iteration(spark, links, edges, damping, tolerance, block)
 
 
-def _power_iteration(spark, links, edges, damping, tolerance, max_iterations, block):
+def _power_iteration(spark, links, edges, damping, tolerance, block):
     nodes = (links.filter(F.col("url").isNotNull()).select("url")
              .unionByName(links.select(F.explode("outlinks").alias("url")))
              .distinct())
@@ -126,13 +127,11 @@ def _power_iteration(spark, links, edges, damping, tolerance, max_iterations, bl
                         (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
                         .alias("rank")))
 
-    done = 0
-    while done < max_iterations:
+    while True:
         for _ in range(block - 1):
             x = step(x)
         last = x.select("url", F.col("rank").alias("prev"))
         x = step(x).join(last, "url").checkpoint()
-        done += block
         change = x.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
         x = x.select("url", "out", "rank")
         if change is None or change < tolerance:
@@ -141,35 +140,13 @@ def _power_iteration(spark, links, edges, damping, tolerance, max_iterations, bl
     return x.select("url", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
 
 
-def host_components(links: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def host_components(links: DataFrame) -> DataFrame:
     """Connected components of the undirected host graph, each labelled by
-    its least host.  Labels spread by min-propagation until stable."""
-    checkpoint_root(links.sparkSession)
-    linked = links.filter(F.col("url").isNotNull())
-    src_hosts = linked.select(url_host("url").alias("host"))
-    pairs = (linked.select(url_host("url").alias("a"), F.explode("outlinks").alias("t"))
-             .select("a", url_host("t").alias("b")))
-    dst_hosts = pairs.select(F.col("b").alias("host"))
-    nodes = (src_hosts.unionByName(dst_hosts).filter(F.col("host").isNotNull())
-             .distinct().checkpoint())
-    e = pairs.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    undirected = (e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                  .distinct().checkpoint())
-    labels = nodes.select("host", F.col("host").alias("component"))
-    with shuffle_partitions(links.sparkSession,
-                            partitions_for(links.sparkSession, undirected.count())):
-        return _propagate_labels(undirected, labels, max_iterations)
-
-
-def _propagate_labels(undirected: DataFrame, labels: DataFrame, max_iterations: int) -> DataFrame:
-    for _ in range(max_iterations):
-        offered = (undirected.join(labels.withColumnRenamed("host", "a"), "a")
-                   .select(F.col("b").alias("host"), "component"))
-        new = (labels.unionByName(offered).groupBy("host")
-               .agg(F.min("component").alias("component")).checkpoint())
-        changed = (new.join(labels.withColumnRenamed("component", "old"), "host")
-                   .filter(F.col("component") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    its least host."""
+    linked = links.filter(F.col("url").isNotNull()).select(url_host("url").alias("a"), "outlinks")
+    pairs = linked.select("a", F.explode("outlinks").alias("t")).select("a", url_host("t").alias("b"))
+    # A loop for every host keeps those without links to others.
+    loops = (linked.select("a").unionByName(pairs.select(F.col("b").alias("a")))
+             .select("a", F.col("a").alias("b")))
+    return (connected_components(pairs.unionByName(loops))
+            .select(F.col("node").alias("host"), "component"))

@@ -17,11 +17,12 @@ def approx_distinct_urls_by_host(docs: DataFrame, lg_nom_entries: int = 14) -> D
 
     Below 2^lg_nom_entries distinct values a theta sketch keeps every hash
     and is exact; above it the relative standard error is about
-    1/sqrt(2^lg_nom_entries) (under 1% at the default).
+    1/sqrt(2^lg_nom_entries) (under 1% at the default).  Sketches skip empty
+    strings, so every url gets a letter in front.
     """
     return (docs.withColumn("host", url_host("url"))
             .groupBy("host")
-            .agg(F.theta_sketch_agg("url", lg_nom_entries).alias("sketch"))
+            .agg(F.theta_sketch_agg(F.concat(F.lit("u"), "url"), lg_nom_entries).alias("sketch"))
             .select("host", F.theta_sketch_estimate("sketch").cast("double").alias("est_urls")))
 
 

@@ -31,7 +31,7 @@ def read_seed_folder(spark: SparkSession, folder: str) -> DataFrame:
     Hadoop codecs); a gzip file is read whole by one task since it cannot be
     split, plain files are split as usual.
     """
-    return (spark.read.option("recursiveFileLookup", "true").text(folder)
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
             .select(F.col("value").alias("line")))
 
 

@@ -184,10 +184,11 @@ def seed_intake(spark: SparkSession, folder: str, log_dir: str, checkpoint_dir:
     files each).  Each file is read once; the stream's checkpoint
     remembers which."""
     anchor = folder.rstrip("/").split("/")[-1]
-    path = F.col("_metadata.file_path")
+    # File paths come percent-encoded; a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     tail = r"/(.*)/[^/]+$" if name_by == "folder" else r"/(.*)$"
     rel = F.regexp_extract(path, r"/" + re.escape(anchor) + tail, 1)
-    lines = (spark.readStream.option("recursiveFileLookup", "true").text(folder)
+    lines = (spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
              .select(clean_line("value").alias("url"), rel.alias("seed_file"))
              .filter(F.col("url") != ""))
     firsts = lines.groupBy("url").agg(F.min("seed_file").alias("first_file"))
@@ -199,9 +200,9 @@ def seed_intake(spark: SparkSession, folder: str, log_dir: str, checkpoint_dir:
 
 def table_stream(spark: SparkSession, table_dir: str, name: str,
                  max_bytes: str | None = None) -> DataFrame:
-    """Stream one stored table's file(s) from ``table_dir`` in stored order."""
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Stream one stored table, a file or a folder of part files, from
+    ``table_dir`` in stored order."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(table_dir)
+    return reader.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
