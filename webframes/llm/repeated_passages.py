@@ -46,20 +46,28 @@ class SubstringHashes:
     polynomial whose odd base has an inverse modulo 2**64."""
 
     BASE = 0x9E3779B97F4A7C15
+    #: Powers of the base up to this many bytes are kept for the next string.
+    KEPT = 1 << 21
     values = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
-    powers = inverses = np.ones(1, np.uint64)
+    kept: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64),) * 2
 
     def __init__(self, raw: bytes):
         codes = np.frombuffer(raw, np.uint8)
+        self.powers, self.inverses = self.kept
         if len(codes) >= len(self.powers):
-            size = 2 * len(codes) + 1
-            for name, base in (("powers", self.BASE), ("inverses", pow(self.BASE, -1, 2**64))):
-                factors = np.full(size, base, np.uint64)
-                factors[0] = 1
-                setattr(SubstringHashes, name, np.multiply.accumulate(factors))
+            size = max(self.KEPT, len(codes) + 1)
+            self.powers, self.inverses = (self._powers(b, size) for b in (self.BASE, pow(self.BASE, -1, 2**64)))
+            if size == self.KEPT:
+                SubstringHashes.kept = self.powers, self.inverses
         self.sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(self.values[codes] * self.powers[:len(codes)], out=self.sums[1:])
 
+    @staticmethod
+    def _powers(base: int, size: int) -> np.ndarray:
+        factors = np.full(size, base, np.uint64)
+        factors[0] = 1
+        return np.multiply.accumulate(factors, out=factors)
+
     def __call__(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """Hashes of the substrings of ``length`` bytes from ``starts``."""
         return _mixed((self.sums[starts + length] - self.sums[starts]) * self.inverses[starts])
