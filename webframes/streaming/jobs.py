@@ -205,4 +205,5 @@ def table_stream(spark: SparkSession, table_dir: str, name: str,
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
+    # A pattern, since a plain path to a single file is refused as a stream's source.
+    return reader.parquet(f"{table_dir.rstrip('/')}/{name}.parque[t]")
