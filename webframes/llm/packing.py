@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 END_OF_DOCUMENT = 2
 #: Tokens packed at a time by one task, and the room below which a window counts as full.
 BLOCK_TOKENS, CLOSED_BELOW = 4_000_000, 32
-#: Words whose ids a task remembers before it starts afresh.
+#: Words whose ids a task remembers before it starts afresh; those it meets again are carried over.
 REMEMBERED_WORDS = 300_000
 ID_BYTES = 4
 
@@ -32,17 +32,21 @@ ID_BYTES = 4
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit integers.
 
-    For vocabularies that never join characters across white space: a text's
-    ids are then those of its words, so each distinct word is encoded once.
+    For lower-case vocabularies that never join characters across white space:
+    a text's ids are then those of its words, so each distinct word is encoded
+    once.
     """
 
     #: Stands between new words that are encoded in one call.
     SEPARATOR = "|"
+    #: Marks that the vocabulary never joins to letters before them.
+    MARKS = ".,;:!?"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.encoder = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         (self.mark,) = self.encoder.encode(self.SEPARATOR, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -53,8 +57,28 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(words - self.known.keys())
+            self.older, self.known = self.known, {}
+        # Letters are encoded apart from the marks behind them, in lower case: "Word," as "word" and ",".
+        composed = []
+        for word in self._recall(words):
+            stem = word.rstrip(self.MARKS)
+            if stem.isascii() and stem.isalpha():
+                composed.append((word, stem.lower(), word[len(stem):]))
+                words.discard(word)
+        parts = {part for _, *both in composed for part in both}
+        self._encode_new(list(self._recall(words | parts)))
+        for word, stem, marks in composed:
+            self.known[word] = self.known[stem] + self.known[marks]
+
+    def _recall(self, words: set[str]) -> set[str]:
+        """Bring back what was known before the last fresh start; returns the
+        words that are new."""
+        new = words.difference(self.known)
+        back = new & self.older.keys()
+        self.known.update(zip(back, map(self.older.__getitem__, back)))
+        return new - back
+
+    def _encode_new(self, new: list[str]) -> None:
         plain = [w for w in new if w and self.SEPARATOR not in w]
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
