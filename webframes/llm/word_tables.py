@@ -27,7 +27,7 @@ class WordTable:
         after another, and the position at which each text starts."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.rows = {}, None
-        new = list(set().union(*texts) - self.known.keys())
+        new = list(set().union(*texts).difference(self.known))
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             rows = self.describe(new)
