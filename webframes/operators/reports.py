@@ -17,6 +17,7 @@ from webframes.functions.html import extract_title, robots_allows
 from webframes.functions.urls import url_host
 from webframes.operators.documents import current_pages
 from webframes.operators.joins import join_small
+from webframes.operators.ranking import with_rank_within
 
 
 def host_fetch_summary(docs: DataFrame) -> DataFrame:
@@ -135,6 +136,26 @@ def fetch_staleness(docs: DataFrame, as_of: dt.datetime) -> DataFrame:
     return agg.withColumn("age_hours", F.when(F.col("last_ok").isNotNull(), age.cast("long")))
 
 
+def host_recrawl_interval(docs: DataFrame) -> DataFrame:
+    """Per host: how many times a url was successfully fetched again, and the
+    exact median of the seconds between such fetches.
+
+    Rows with the same url and fetch time count as one fetch.  The median is
+    read off positions in a distributed ranking, so no host's intervals are
+    gathered into one task.
+    """
+    fetches = (docs.filter((F.col("status") == 200) & F.col("fetched_at").isNotNull())
+               .select("url", F.unix_micros("fetched_at").alias("at")).distinct())
+    before = F.lag("at").over(Window.partitionBy("url").orderBy("at"))
+    gaps = (fetches.withColumn("gap", F.col("at") - before).filter(F.col("gap").isNotNull())
+            .withColumn("host", url_host("url")))
+    ranked = with_rank_within(gaps, "host", [F.col("gap"), F.col("url"), F.col("at")])
+    counts = ranked.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("intervals"))
+    middle = (2 * F.col("position")).between(F.col("intervals"), F.col("intervals") + 2)
+    return (ranked.join(counts, F.col("host").eqNullSafe(F.col("_host"))).filter(middle)
+            .groupBy("host", "intervals").agg((F.avg("gap") / 1_000_000).alias("median_seconds")))
+
+
 def orphan_pages(docs: DataFrame, links: DataFrame) -> DataFrame:
     """Fetched-with-200 urls that no link record points to."""
     ok = docs.filter(F.col("status") == 200).groupBy("url").agg(

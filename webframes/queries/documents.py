@@ -145,6 +145,11 @@ def fetch_staleness(spark: SparkSession, table_dir: str) -> DataFrame:
     return R.fetch_staleness(crawl_docs(spark, table_dir), CRAWL_SPAN_END)
 
 
+def host_recrawl_interval(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Median time between successful fetches of the same URL, per host."""
+    return R.host_recrawl_interval(crawl_docs(spark, table_dir))
+
+
 def approx_distinct_urls_by_host(spark: SparkSession, table_dir: str) -> DataFrame:
     """Theta-sketch estimate of distinct URLs per host."""
     return approx_hosts(crawl_docs(spark, table_dir))

@@ -30,7 +30,8 @@ def fetch_round(spark: SparkSession, table_dir: str) -> DataFrame:
 def parse_round(spark: SparkSession, table_dir: str, crawl_round: int = 3) -> DataFrame:
     """Parse job of one round of the document store, stored as link records."""
     out = scratch_dir(spark, "parse-round")
-    store = write_rounds(crawl_docs(spark, table_dir), f"{out}/documents", [table_dir])
+    wanted = crawl_docs(spark, table_dir).filter(F.col("crawl_round") == crawl_round)
+    store = write_rounds(wanted, f"{out}/documents", [table_dir])
     return J.parse_round(spark, store, crawl_round, PARSE_TIME, f"{out}/links").select(
         "url", "outlinks", "outlink_type", "parse_stamp", "legacy_stamp", "crawl_round")
 
