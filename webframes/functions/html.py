@@ -10,6 +10,8 @@ from webframes.functions.tags import attribute
 # The title element as the export defines it: case-sensitive, shortest span,
 # and (Java '.' semantics) no U+0085, U+2028 or U+2029 inside.
 TITLE = r"<title>(.*?)</title>"
+# The same with any character inside, for the XML page export.
+ANY_TITLE = r"(?s)<title>(.*?)</title>"
 # The legacy meta predicate: '<meta' ... '/>' with no line terminator between.
 META_SPAN = r"<meta.*?/>"
 # A meta tag: '<meta' plus white space, any case, up to the next '>'.
@@ -30,14 +32,14 @@ def flatten(html) -> Column:
     return F.translate(_col(html), "\r\n", "")
 
 
-def extract_title(html) -> Column:
+def extract_title(html, pattern: str = TITLE) -> Column:
     """First '<title>' to the next '</title>' of the flattened page.
 
     Entities and inner white space are left as written; '' for an empty
     title; null when there is none (or only '<TITLE>') or html is null.
     """
     flat = flatten(html)
-    return F.when(flat.rlike(TITLE), F.regexp_extract(flat, TITLE, 1))
+    return F.when(flat.rlike(pattern), F.regexp_extract(flat, pattern, 1))
 
 
 def meta_legacy(html) -> Column:

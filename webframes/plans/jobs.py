@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webframes import schemas
-from webframes.functions.html import extract_title, page_xml
+from webframes.functions.html import ANY_TITLE, extract_title, page_xml
 from webframes.operators.documents import merge_documents, recluster
 from webframes.operators.fetch import polite_layout, replay_fetch
 from webframes.operators.frontier import next_frontier
@@ -82,7 +82,7 @@ def merge_document_store(spark: SparkSession, docs: DataFrame, out_dir: str, inp
 def export_pages_xml(spark: SparkSession, docs: DataFrame, out_dir: str, inputs=()) -> DataFrame:
     """XML export job: (url, title, xml) per document; the page records are
     written as XML files to a new folder."""
-    pages = docs.select("url", extract_title("html").alias("title"))
+    pages = docs.select("url", extract_title("html", ANY_TITLE).alias("title"))
     pages = pages.withColumn("xml", page_xml("url", "title"))
     write_pages_xml(pages.select("url", "title"), out_dir, inputs)
     return pages
