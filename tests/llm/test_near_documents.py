@@ -4,6 +4,7 @@ import random
 import re
 
 from webframes.llm.near_documents import distinct_documents, near_duplicate_documents
+from webframes.llm.repeated_passages import without_repeated_passages
 
 SCHEMA = "doc_id long, text string, component string, key string"
 
@@ -56,3 +57,13 @@ def test_repeated_rows_and_empty_table(spark):
     assert sorted((r.doc_id, r.component_id, r.kept) for r in near_duplicate_documents(twice).collect()) == [
         (4, 4, True), (4, 4, True), (4, 4, True), (7, 4, False)]
     assert near_duplicate_documents(twice.limit(0)).collect() == []
+
+
+def test_repeated_long_rows_stay_once_and_whole(spark):
+    rng = random.Random(8)
+    twice, unnamed, both, other = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(120)) for _ in range(4))
+    rows = [(1, twice), (1, twice), (None, unnamed), (None, unnamed), (None, both), (3, both), (5, both), (1, other)]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in rows], SCHEMA).repartition(3)
+    left = without_repeated_passages(distinct_documents(docs)).collect()
+    assert sorted(((r.doc_id, r.text) for r in left), key=str) == sorted(
+        [(1, twice), (None, unnamed), (3, both), (1, other)], key=str)

@@ -211,8 +211,34 @@ def near_duplicate_documents(docs: DataFrame) -> DataFrame:
     return placed.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _once_per_partition(rows: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``_row`` was met before in their partition,
+    so that a row repeated very often is not gathered as often in one task."""
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
+        for batch in batches:
+            new = []
+            for i, row in enumerate(batch.column("_row").to_pylist()):
+                if row not in met:
+                    met.add(row)
+                    new.append(i)
+            yield batch if len(new) == batch.num_rows else batch.take(pa.array(new, pa.int64()))
+
+    return rows.mapInArrow(first, rows.schema)
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each component only
-    the document with the least doc_id stays.  Rows without doc_id stay."""
-    gone = near_duplicate_documents(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each component of near duplicates: that with
+    the least doc_id, or one without doc_id if no other has one.
+
+    Here texts are linked, not doc_ids: different texts under one doc_id stay
+    apart, and rows without doc_id take part.  Rows that repeat both doc_id and
+    text are one, with or without words."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    components = (near_duplicate_documents(_once_per_partition(keyed.select("_row", "text")).withColumnRenamed("_row", "doc_id"))
+                  .groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("component")))
+    best = (keyed.select("_row", "doc_id").distinct().join(components, "_row")
+            .groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("best"))
+            .select("best._row"))
+    return (_once_per_partition(keyed).join(best, "_row", "left_semi")
+            .dropDuplicates(["_row"]).select(docs.columns))
