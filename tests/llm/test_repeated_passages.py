@@ -74,3 +74,15 @@ def test_repeated_rows_and_empty_table(spark):
     twice = spark.createDataFrame([(1, text, "", 0, ""), (1, text, "", 0, ""), (None, "short", "", 0, "")], SCHEMA)
     assert sorted(r.removed for r in remove_repeated_passages(twice).collect()) == [0, 500, 500]
     assert remove_repeated_passages(twice.limit(0)).collect() == []
+
+
+def test_no_task_gathers_the_surroundings_of_a_common_line(spark):
+    rng = random.Random(12)
+    line, shared = ("".join(rng.choices("abcdefgh", k=n)) for n in (250, 300))
+    texts = ["".join(rng.choices("abcdefgh", k=400)) + line + (shared if i < 2 else "".join(rng.choices("abcdefgh", k=400)))
+             for i in range(300)]
+    docs = spark.createDataFrame([(i, t, "", 0, "") for i, t in enumerate(texts)], SCHEMA)
+    gone = removed_bytes([t.encode() for t in texts])
+    out = remove_repeated_passages(docs)
+    assert "FlatMapGroups" not in out._jdf.queryExecution().toString()
+    assert {r.doc_id: r.removed for r in out.collect()} == {i: sum(g) for i, g in enumerate(gone)}

@@ -1,4 +1,4 @@
-"""Remove passages that occur more than once, found with suffix arrays.
+"""Remove passages that occur more than once, found by their hashes.
 
 A passage is a string of 400 bytes.  Its anchor is the place within it whose
 next 100 bytes have the least hash, so equal passages have equal anchors at
@@ -6,11 +6,12 @@ equal distances, and all passages of a text that share an anchor are one
 stretch of text.  Anchors that occur once in the corpus rule their stretches
 out.  Stretches that occur twice as wholes are repeated throughout.
 
-What is left are stretches that agree only in part.  They are gathered by
-anchor and cut into 32-byte cells, counted from the anchor.  Each 400-byte
-passage holds at least 11 full cells, so a suffix array over the cells brings
-together all places that may hold equal passages, and the passages there are
-compared by 64-bit hashes.
+What is left are stretches that agree only in part.  They are cut into 32-byte
+cells, counted from the anchor.  The first 11 full cells of a 400-byte passage
+are its core, which up to 32 passages in a row share.  Only where a core occurs
+with different surroundings are its passages counted one by one.  All of this
+is counting and joining by hashes, so no task holds all that surrounds a common
+line, however often it occurs.
 """
 
 from __future__ import annotations
@@ -20,17 +21,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webframes.llm.suffix_arrays import suffix_array
 from webframes.llm.word_tables import in_slices
 from webframes.session import checkpoint_root
 
 PASSAGE, ANCHOR, CELL = 400, 100, 32
-CORE_CELLS = (PASSAGE - CELL + 1) // CELL
-#: Bytes of stretches whose suffixes are sorted together, on average.
-BLOCK_BYTES = 4_000_000
+CORE = (PASSAGE - CELL + 1) // CELL * CELL
 #: Above the number of passage starts in any run.
 RUN = 1 << 31
 U = np.uint64
@@ -110,46 +108,29 @@ def stretches(texts: list[bytes]) -> dict[str, np.ndarray]:
             "same": (hashes(start, end - start + PASSAGE - 1) + (anchors[start] - start).astype(np.uint64)).view(np.int64)}
 
 
-def repeated_in(strings: list[bytes], anchors: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
-    """For each distinct stretch, which of its passages also start elsewhere
-    in these stretches."""
-    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-    begins = np.cumsum(lengths) - lengths
-    hashes = SubstringHashes(b"".join(strings))
-    # Full cells of each stretch, from the first one on that is aligned with the anchor; a 0 ends every stretch.
-    first = anchors % CELL
-    counts = (lengths - first) // CELL
-    owner = np.repeat(np.arange(len(strings)), counts + 1)
-    number = np.arange(len(owner)) - np.repeat(np.cumsum(counts + 1) - counts - 1, counts + 1)
-    real = number < counts[owner]
-    at = begins[owner] + first[owner] + number * CELL
-    symbols = np.zeros(len(owner), np.uint64)
-    symbols[real] = hashes(at[real], CELL) ^ keys.view(np.uint64)[owner[real]] | U(1)
-    symbols = np.unique(symbols, return_inverse=True)[1]
-    order = np.array(suffix_array(symbols.tolist()))
-    # Neighbours in the suffix array that agree in all cells of a passage's core.
-    cores = np.zeros(len(symbols), np.uint64)
-    for k in range(CORE_CELLS):
-        cores[:len(symbols) - k] = cores[:len(symbols) - k] * U(SubstringHashes.BASE) + symbols[k:].astype(np.uint64) + U(1)
-    fits = number + CORE_CELLS <= counts[owner]
-    order = order[fits[order]]
-    alike = cores[order[1:]] == cores[order[:-1]]
-    shared = order[np.append(alike, False) | np.append(False, alike)] if len(order) else order
-    # The passages whose first full cell is the one found: they start up to CELL - 1 bytes before it.
-    starts = (at[shared][:, None] - np.arange(CELL)).ravel()
-    of = np.repeat(owner[shared], CELL)
-    inside = (starts >= begins[of]) & (starts + PASSAGE <= begins[of] + lengths[of])
-    starts, of = starts[inside], of[inside]
-    found, back, times = np.unique(hashes(starts, PASSAGE), return_inverse=True, return_counts=True)
-    repeated = np.zeros(int(lengths.sum()) + 1, bool)
-    repeated[starts[times[back] > 1]] = True
-    return [repeated[b:b + n - PASSAGE + 1] for b, n in zip(begins.tolist(), lengths.tolist())]
-
-
-def _runs(starts: np.ndarray) -> list[tuple[int, int]]:
-    """(first, number) of the runs in a boolean array."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], starts.view(np.int8), [0]])))
-    return [(int(a), int(b - a)) for a, b in edges.reshape(-1, 2)]
+def cores(texts: list[bytes], cuts: dict[str, np.ndarray]) -> dict[str, np.ndarray | list[bytes]]:
+    """The cores in stretches of the texts, which ``cuts`` lists as
+    ``stretches`` does: ``cut`` (the stretch), ``at`` (where the core starts in
+    it) and ``before`` and ``after``: its passages start from ``before`` down
+    to ``after`` bytes ahead of it.  ``core`` is equal for equal cores at equal
+    distances from equal anchors, and ``kind`` if all passages are equal too;
+    ``left`` and ``right`` are the bytes of the passages around the core."""
+    raw = b"".join(texts)
+    hashes = SubstringHashes(raw)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    begins = (np.cumsum(lengths) - lengths)[cuts["text"]] + cuts["start"]
+    passages, anchor = cuts["passages"], cuts["anchor"]
+    counts = (passages + CELL - 2 - anchor % CELL) // CELL + 1
+    cut = np.repeat(np.arange(len(counts)), counts)
+    at = (anchor % CELL)[cut] + (np.arange(len(cut)) - np.repeat(np.cumsum(counts) - counts, counts)) * CELL
+    first, last = np.maximum(0, at - CELL + 1), np.minimum(at, passages[cut] - 1)
+    begin, before, after = begins[cut], at - first, at - last
+    core = _mixed(hashes(begin + at, CORE) ^ _mixed(cuts["key"].view(np.uint64)[cut] + (at - anchor[cut]).astype(np.uint64)))
+    kind = _mixed(hashes(begin + first, last - first + PASSAGE) + (before * CELL + after).astype(np.uint64)) ^ core
+    here = (begin + at).tolist()
+    return {"cut": cut, "at": at, "before": before, "after": after, "core": core.view(np.int64), "kind": kind.view(np.int64),
+            "left": [raw[h - n:h] for h, n in zip(here, before.tolist())],
+            "right": [raw[h + CORE:h + PASSAGE - n] for h, n in zip(here, after.tolist())]}
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -176,22 +157,43 @@ def _search_mixed(mixed: DataFrame, docs: DataFrame) -> DataFrame:
     """(key, same, runs) of the distinct stretches under anchors that have
     several: the runs of passages that also start in another one."""
     wanted = mixed.groupBy("_row").agg(F.collect_list(F.struct("start", "passages", "anchor", "key", "same")).alias("cuts"))
-    units = max(1, (mixed.agg(F.sum(F.col("passages") + PASSAGE)).first()[0] or 0) // BLOCK_BYTES * 2)
+    kinds = {"at": pa.int32(), "before": pa.int32(), "after": pa.int32(), "core": pa.int64(), "kind": pa.int64(),
+             "left": pa.binary(), "right": pa.binary()}
 
-    def search(unit: pa.Table) -> pa.Table:
-        keys = unit.column("key").to_numpy()
-        found = repeated_in(unit.column("string").to_pylist(), unit.column("anchor").to_numpy().astype(np.int64), keys)
-        runs = [[{"first": a, "number": n} for a, n in _runs(r)] for r in found]
-        return pa.table({"key": unit.column("key"), "same": unit.column("same"),
-                         "runs": pa.array(runs, pa.list_(pa.struct([("first", pa.int32()), ("number", pa.int32())])))})
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in in_slices(batches):
+            lists = some.column("cuts")
+            every = lists.flatten()
+            cuts = {c: every.field(c).to_numpy().astype(np.int64) for c in ("start", "passages", "anchor", "key")}
+            cuts["text"] = np.repeat(np.arange(some.num_rows), lists.value_lengths().to_numpy())
+            found = cores(some.column("raw").to_pylist(), cuts)
+            own = pa.array(found["cut"])
+            yield pa.RecordBatch.from_arrays(
+                [every.field("key").take(own), every.field("same").take(own), *(pa.array(found[c], k) for c, k in kinds.items())],
+                names=["key", "same", *kinds])
 
     raw = F.coalesce("text", F.lit("")).cast("binary")
-    strings = (docs.select("_row", raw.alias("raw")).dropDuplicates(["_row"]).join(wanted, "_row")
-               .select("raw", F.explode("cuts").alias("c"))
-               .select("c.key", "c.same", "c.anchor",
-                       F.substring("raw", F.col("c.start") + 1, F.col("c.passages") + PASSAGE - 1).alias("string")))
-    return (strings.groupBy(F.pmod(F.xxhash64("key"), F.lit(units)).alias("unit"))
-            .applyInArrow(search, "key long, same long, runs array<struct<first int, number int>>"))
+    found = (docs.select("_row", raw.alias("raw")).dropDuplicates(["_row"]).join(wanted, "_row").select("raw", "cuts")
+             .mapInArrow(scan, "key long, same long, at int, before int, after int, core long, kind long, left binary, right binary")
+             .checkpoint())
+    whole = found.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    several = found.groupBy("core").agg((F.min("kind") != F.max("kind")).alias("several")).filter("several").select("core")
+    ahead = F.col("ahead")
+    passages = (found.join(several, "core").dropDuplicates(["kind"])
+                .withColumn("ahead", F.explode(F.sequence("after", "before")))
+                .select("kind", "ahead", F.xxhash64(
+                    "core", "ahead", F.substring("left", F.col("before") - ahead + 1, ahead),
+                    F.substring("right", F.lit(1), F.lit(PASSAGE - CORE) - ahead)).alias("passage")))
+    twice = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("times")).filter(F.col("times") > 1)
+    partly = passages.join(twice, "passage").groupBy("kind").agg(F.collect_list("ahead").alias("some"))
+
+    def run(ahead: Column, number: Column) -> Column:
+        return F.struct((F.col("at") - ahead).alias("first"), number.cast("int").alias("number"))
+
+    all_of_them = F.array(run(F.col("before"), F.col("before") - F.col("after") + 1))
+    return (found.select("key", "same", "at", "before", "after", "kind").join(whole.join(partly, "kind", "full"), "kind")
+            .withColumn("runs", F.when(F.col("n") > 1, all_of_them).otherwise(F.transform("some", lambda a: run(a, F.lit(1)))))
+            .groupBy("key", "same").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -201,12 +203,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     every = _all_stretches(docs).checkpoint()
     keys = (every.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("same") != F.max("same")).alias("mixed"))
-            .filter(F.col("n") > 1).select("key", "mixed"))
-    shared = every.join(keys, "key").checkpoint()
+            .filter(F.col("n") > 1).select("key", "mixed").checkpoint())
+    # Both joins by anchor only choose rows, and with stored keys Spark can split a very common one.
+    shared = every.join(keys, "key", "left_semi").checkpoint()
     classes = (shared.groupBy("key", "same").agg(
-        F.count(F.lit(1)).alias("n"), F.first("mixed").alias("mixed"),
+        F.count(F.lit(1)).alias("n"),
         F.min(F.struct("_row", "start", "passages", "anchor")).alias("one")).checkpoint())
-    partly = _search_mixed(classes.filter("mixed").select("key", "same", "one.*"), docs)
+    partly = _search_mixed(classes.join(keys.filter("mixed"), "key", "left_semi").select("key", "same", "one.*"), docs)
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("one.passages").alias("number")))
     runs = (classes.join(partly, ["key", "same"], "left")
             .select("key", "same", F.when(F.col("n") > 1, whole).otherwise(F.col("runs")).alias("runs"))
