@@ -83,6 +83,12 @@ def test_mixed_documents_holds_the_taken_words(spark):
     assert {k: v for k, v in plan.items() if v} == dict(words)
 
 
+def test_a_small_source_stays_beside_a_very_large_one(spark):
+    docs = spark.sql("""SELECT id AS doc_id, 'large' AS source, repeat('w ', 3000000) AS text FROM range(4)
+                        UNION ALL SELECT 9, 'small', 'word'""")
+    assert [(r.target, r.taken) for r in mix_sources(docs).collect() if r.source == "small"] == [(3, 3)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mix_sources(docs).collect() == [] and mixed_documents(docs).collect() == []

@@ -1,11 +1,11 @@
 """Mix sources to target weights with Sainte-Laguë apportionment.
 
-Every source gets a target amount of words.  The mix is dealt in blocks of
-equally many words: first among the sources, then, within a source, among its
-shards, each time to the highest quotients votes / (2 seats + 1).  Within a
-shard the documents stand in a seeded random order, end to end, and the
-shard's blocks are taken one after another from a seeded starting block, round
-and round if the source is to be repeated.
+Every source gets a target amount of words.  The mix is dealt word by word, so
+that a small source keeps its share beside sources of any size: first among the
+sources, then, within a source, among its shards, each time to the highest
+quotients votes / (2 seats + 1).  Within a shard the documents stand in a seeded
+random order, end to end, and the shard's words are taken one after another from
+a seeded starting word, round and round if the source is to be repeated.
 
 Everything is DataFrame operations.  Tables of sources and shards hold one row
 for each, and no window spans more than a shard's documents.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-#: The mix is dealt in about this many blocks; documents of a source that share a shard, on average.
-BLOCKS, DOCUMENTS_PER_SHARD = 1_000_000, 4_000
+#: Documents of a source that share a shard, on average.
+DOCUMENTS_PER_SHARD = 4_000
 #: A word is a run of anything but ASCII white space.
 WORD, GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]+"
 
@@ -83,8 +83,7 @@ def source_targets(sources: DataFrame, weights: Sequence[int] = WEIGHTS,
             .withColumn("_all", F.sum("source_size").over(everyone))
             .withColumn("_level", F.max((F.col("_all") - F.col("_before")) / F.col("_after")).over(everyone))
             .withColumn("target", F.least(F.col("_limit").cast("double"), F.col("_weight") * F.col("_level")))
-            .withColumn("block", F.greatest(F.lit(1), F.floor(F.col("_all") / BLOCKS)).cast("long"))
-            .withColumn("blocks", F.floor(F.col("_all") / F.col("block")).cast("long"))
+            .withColumn("words", F.col("_all").cast("long"))
             .drop("_weight", "_limit", "_before", "_after", "_all", "_level"))
 
 
@@ -107,24 +106,23 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most_repeats:
                         *(F.col(c).alias(f"carried_{c}") for c in carry))
     sources = source_targets(sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents")), weights, most_repeats)
-    sources = (apportion(sources.withColumn("_one", F.lit(1)), "_one", "source_id", "target", "blocks")
+    sources = (apportion(sources.withColumn("_one", F.lit(1)), "_one", "source_id", "target", "words")
                .withColumn("shards", F.ceil(F.col("documents") / DOCUMENTS_PER_SHARD))
-               .select(F.col("source").alias("_source"), "source_id", "source_size", "target", "block",
-                       F.col("won").alias("source_blocks"), "shards"))
+               .select(F.col("source").alias("_source"), "source_id", "source_size", "target",
+                       F.col("won").alias("source_words"), "shards"))
     placed = (sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
               .withColumn("shard", shard_hash % F.col("shards")))
     shards = apportion(
         placed.groupBy("source_id", "shard").agg(
-            F.sum("size").alias("shard_size"), F.first("source_blocks").alias("source_blocks"),
-            F.first("block").alias("_block")),
-        "source_id", "shard", "shard_size", "source_blocks")
+            F.sum("size").alias("shard_size"), F.first("source_words").alias("source_words")),
+        "source_id", "shard", "shard_size", "source_words")
     size, first = F.col("shard_size"), F.col("_first")
-    shards = (shards.withColumn("_want", F.least(F.col("won") * F.col("_block"), size * most_repeats))
+    shards = (shards.withColumn("_want", F.least(F.col("won"), size * most_repeats))
               .withColumn("_rounds", F.coalesce(F.floor(F.try_divide("_want", size)), F.lit(0)))
               .withColumn("_rest", F.col("_want") - F.col("_rounds") * size)
               .withColumn("_first", F.coalesce(F.try_mod(
                   F.pmod(F.xxhash64(F.lit(seed), "source_id", "shard"), F.lit(1 << 40)),
-                  F.ceil(size / F.col("_block"))), F.lit(0)) * F.col("_block"))
+                  size), F.lit(0)))
               .select("source_id", "shard", "shard_size", "_rounds", "_rest", "_first"))
     line = Window.partitionBy("source_id", "shard").orderBy(
         F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
