@@ -41,6 +41,17 @@ def test_search_recall_ties_and_scores(spark, monkeypatch):
     assert 9020 not in found
 
 
+def test_one_very_long_vector_leaves_the_others_apart(spark):
+    x = np.random.default_rng(4).normal(size=(1000, 12))
+    x[999] *= 1e14
+    vectors = spark.createDataFrame(rows_of(x, [None] * 1000), SCHEMA)
+    x, hits = x.astype(np.float32).astype(float), 0
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(vectors.filter("vec_id < 50"), vectors, 10).collect()}
+    for q in range(50):
+        hits += sum((q, i) in found for i in [i for i in np.argsort(-(x @ x[q])).tolist() if i != q][:10])
+    assert hits >= 0.95 * 500
+
+
 def test_few_candidates_and_empty_tables(spark):
     three = spark.createDataFrame([(i, [1.0, float(i)], 1, "", "") for i in (1, 2, 3)], SCHEMA)
     assert [(r.rank, r.vec_id, r.score) for r in nearest_neighbours(three.filter("vec_id = 2"), three).collect()] == [(1, 3, 7.0), (2, 1, 3.0)]

@@ -27,8 +27,6 @@ CANDIDATES_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 4_096
 PROJECTED, LEAF = 8, 128
 #: Chance that a nearer vector would have been met before the search stops.
 CERTAINTY = 0.98
-#: Scores are compared in steps of this share of the largest possible one, so that ties go to the smaller vec_id.
-STEPS = 1 << 40
 
 
 def chi_square_quantile(p: float, degrees: int) -> float:
@@ -68,42 +66,50 @@ class KdTree:
 
 
 def search_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, k: int,
-                 longest: float, certainty: float = CERTAINTY) -> tuple[np.ndarray, np.ndarray]:
+                 certainty: float = CERTAINTY) -> tuple[np.ndarray, np.ndarray]:
     """Positions (query, candidate) of each query's ``k`` best candidates in
-    one block, itself excluded.  ``longest`` is the greatest length of any
-    candidate anywhere."""
+    one block, itself excluded.  The longest candidates meet every query, so
+    that a few very long ones don't blur the distances of the others."""
     order = np.argsort(ids, kind="stable")
     ids, x = ids[order], x[order]
-    lift = np.sqrt(np.maximum(0, longest ** 2 - (x * x).sum(1)))
-    axes = np.random.default_rng(x.shape[1]).normal(size=(x.shape[1] + 1, PROJECTED))
-    tree = KdTree(np.column_stack([x, lift]) @ axes)
-    reach = tree.squared_distances(q @ axes[:-1])
-    visits = np.argsort(reach, axis=1)
-    lengths = np.sqrt((q * q).sum(1))
-    quantile = chi_square_quantile(certainty, PROJECTED)
-    # A key holds a score (the higher, the smaller the key) and the candidate's rank by vec_id.
-    shift = max(1, len(ids) - 1).bit_length()
-    best = np.full((len(q), k), np.iinfo(np.int64).max)
-    active = np.arange(len(q))
-    for turn in range(len(tree.leaves)):
-        leaf_of = visits[active, turn]
-        grouped = np.argsort(leaf_of, kind="stable")
-        for part in np.split(grouped, np.flatnonzero(np.diff(leaf_of[grouped])) + 1):
-            rows, own = active[part], tree.leaves[leaf_of[part[0]]]
-            scores = q[rows] @ x[own].T / (lengths[rows, None] * longest)
-            keys = (np.rint((1 - scores) * STEPS).astype(np.int64).clip(0) << shift) | own
-            keys[ids[own] == query_ids[rows, None]] = np.iinfo(np.int64).max
-            best[rows] = np.partition(np.concatenate([best[rows], keys], axis=1), k - 1, axis=1)[:, :k]
-        if turn + 1 == len(tree.leaves):
-            break
-        worst = best[active].max(1)
-        score = np.where(worst == np.iinfo(np.int64).max, -np.inf, 1 - (worst >> shift) / STEPS)
-        squared = lengths[active] ** 2 + longest ** 2 - 2 * score * lengths[active] * longest
-        active = active[reach[active, visits[active, turn + 1]] < quantile * squared]
-        if not len(active):
-            break
-    rows, column = np.nonzero(best != np.iinfo(np.int64).max)
-    return rows, order[best[rows, column] & ((1 << shift) - 1)]
+    norms, lengths = np.sqrt((x * x).sum(1)), np.sqrt((q * q).sum(1))
+    best, which = np.full((len(q), k), -np.inf), np.zeros((len(q), k), np.int64)
+
+    def meet(rows: np.ndarray, own: np.ndarray) -> None:
+        # The product's last digits depend on a vector's place, so what may be good enough is summed again by itself.
+        rough = q[rows] @ x[own].T + 1e-12 * lengths[rows, None] * norms[own]
+        i, j = np.nonzero((rough >= best[rows, -1:]) & (ids[own] != query_ids[rows, None]))
+        scores = np.full(rough.shape, -np.inf)
+        scores[i, j] = (q[rows[i]] * x[own[j]]).sum(1)
+        some = np.unique(i)
+        both = np.concatenate([best[rows[some]], scores[some]], axis=1)
+        places = np.concatenate([which[rows[some]], np.tile(own, (len(some), 1))], axis=1)
+        first = np.lexsort((places, -both))[:, :k]
+        best[rows[some]], which[rows[some]] = np.take_along_axis(both, first, 1), np.take_along_axis(places, first, 1)
+
+    by_length = np.argsort(norms, kind="stable")
+    rest, active = by_length[:-LEAF], np.arange(len(q))
+    for at in range(0, len(q), LEAF):
+        meet(active[at:at + LEAF], by_length[-LEAF:])
+    if len(rest):
+        longest = norms[rest[-1]]
+        lift = np.sqrt(np.maximum(0, longest ** 2 - norms[rest] ** 2))
+        axes = np.random.default_rng(x.shape[1]).normal(size=(x.shape[1] + 1, PROJECTED))
+        tree = KdTree(np.column_stack([x[rest], lift]) @ axes)
+        reach = tree.squared_distances(q @ axes[:-1])
+        visits = np.argsort(reach, axis=1)
+        quantile = chi_square_quantile(certainty, PROJECTED)
+        for turn in range(len(tree.leaves)):
+            squared = lengths[active] ** 2 + longest ** 2 - 2 * best[active, -1]
+            active = active[(turn == 0) | (reach[active, visits[active, turn]] < quantile * squared)]
+            if not len(active):
+                break
+            leaf_of = visits[active, turn]
+            grouped = np.argsort(leaf_of, kind="stable")
+            for part in np.split(grouped, np.flatnonzero(np.diff(leaf_of[grouped])) + 1):
+                meet(active[part], rest[tree.leaves[leaf_of[part[0]]]])
+    rows, column = np.nonzero(best > -np.inf)
+    return rows, order[which[rows, column]]
 
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
@@ -118,9 +124,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20) -
     """
     x = usable_vectors(candidates).dropDuplicates(["vec_id", "x"]).withColumn("n", F.size("x"))
     q = usable_vectors(queries).dropDuplicates(["vec_id", "x"]).withColumn("n", F.size("x"))
-    squared = F.aggregate("x", F.lit(0.0), lambda total, v: total + v * v)
-    rows, longest = x.agg(F.count(F.lit(1)), F.sqrt(F.max(squared))).first()
-    blocks = -(-max(1, rows) // CANDIDATES_PER_BLOCK)
+    blocks = -(-max(1, x.count()) // CANDIDATES_PER_BLOCK)
     query_blocks = -(-max(1, q.count()) // QUERIES_PER_BLOCK)
 
     def dealt(table: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
@@ -133,7 +137,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20) -
         if rows:
             ids, asked_ids = found.column("vec_id").to_numpy(), asked.column("vec_id").to_numpy()
             x, q = matrix(found.column("x"), len(ids)), matrix(asked.column("x"), len(asked_ids))
-            i, j = search_block(ids, x, asked_ids, q, k, longest)
+            i, j = search_block(ids, x, asked_ids, q, k)
             out = [asked_ids[i], ids[j], (q[i] * x[j]).sum(1)]
         return pa.table({"query_id": pa.array(out[0], pa.int64()), "vec_id": pa.array(out[1], pa.int64()),
                          "score": pa.array(out[2], pa.float64())})
