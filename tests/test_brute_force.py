@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root, norm, rows_of
 from tests.plain_python import links
+from webframes.operators.sketches import approx_top_linked_urls
 from webframes.queries import documents, jobs, links as link_queries, replies, seeds, streams
 
 SCALE = "sf0.01"
@@ -187,6 +188,13 @@ def test_approx_top_linked_urls(spark):
         assert abs(est - counts[x]) <= 0.1 * counts[x]
 
 
+def test_top_linked_urls_among_many_of_similar_frequency(spark):
+    links = spark.sql("""SELECT transform(sequence(0, 2999), i -> if(i % 600 = 7 OR r < 10, concat('u', i), 'v')) AS outlinks
+                         FROM (SELECT id AS r FROM range(13))""")
+    got = dict(approx_top_linked_urls(links, 5, max_items_tracked=200).collect())
+    assert got == {f"u{i}": 13 for i in range(7, 3000, 600)}
+
+
 def test_near_duplicate_pages(spark):
     pages = [r for r in winners(table("crawl_docs")).values() if r["status"] == 200]
     sets = {}

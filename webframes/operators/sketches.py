@@ -41,11 +41,19 @@ def approx_page_size_quantiles(docs: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def approx_top_linked_urls(links: DataFrame, k: int = 100,
-                           max_items_tracked: int = 100_000) -> DataFrame:
-    """Heavy hitters among link targets, counted once per record, from a
-    frequent-items sketch in one pass."""
+                           max_items_tracked: int = 10_000) -> DataFrame:
+    """Heavy hitters among link targets, counted once per record, from
+    frequent-items sketches.
+
+    Targets are dealt by hash into buckets, each with a sketch of its own.
+    Their number grows with the distinct targets, so that a sketch has room for
+    about twice the targets it meets and its error does not grow with the table.
+    """
     per_record = links.select(F.explode(F.array_distinct("outlinks")).alias("target"))
-    top = per_record.agg(F.expr(f"approx_top_k(target, {int(k)}, {int(max_items_tracked)})")
-                         .alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("url"), F.col("t.count").cast("double").alias("est_records"))
+    targets = per_record.agg(F.approx_count_distinct("target")).first()[0]
+    buckets = 2 * targets // max_items_tracked + 1
+    top = (per_record.groupBy(F.pmod(F.xxhash64("target"), F.lit(buckets)).alias("bucket"))
+           .agg(F.expr(f"approx_top_k(target, {int(k)}, {int(max_items_tracked)})").alias("top")))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("url"), F.col("t.count").cast("double").alias("est_records"))
+            .orderBy(F.desc("est_records"), "url").limit(k))
