@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webframes.llm import language, mixing, near_documents, near_vectors, neighbours, packing, quality, repeated_passages, sharding, toxicity
+from webframes.llm import fill_middle, language, mixing, near_documents, near_vectors, neighbours, packing, quality, repeated_passages, sharding, toxicity
 
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,11 @@ def passage_removal(spark: SparkSession, table_dir: str) -> DataFrame:
     cut = repeated_passages.remove_repeated_passages(_table(spark, table_dir, "documents"))
     return cut.select("doc_id", "n_bytes", F.col("removed").alias("n_removed"),
                       F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middle_filling(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document cut between lines into an example for filling in the
+    middle; the example and the text rebuilt from it are given by their SHA-256."""
+    made = fill_middle.fill_in_middle(_table(spark, table_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored_text(), 256).alias("restored_sha256"))

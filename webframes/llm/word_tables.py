@@ -7,12 +7,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose values a task remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
-DOCUMENTS_AT_ONCE = 500
+#: Rows, and bytes of their texts, that are worked on together.
+DOCUMENTS_AT_ONCE, BYTES_AT_ONCE = 500, 4_000_000
 
 
 class WordTable:
@@ -38,10 +40,19 @@ class WordTable:
 
 
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of at most ``DOCUMENTS_AT_ONCE`` rows."""
+    """The batches in pieces of at most ``DOCUMENTS_AT_ONCE`` rows, with texts
+    of ``BYTES_AT_ONCE`` at most unless a single row has more."""
     for batch in batches:
-        for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-            yield batch.slice(at, DOCUMENTS_AT_ONCE)
+        sizes = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+                sizes += pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+        ends, at = np.cumsum(sizes), 0
+        while at < batch.num_rows:
+            full = int(np.searchsorted(ends, ends[at] - sizes[at] + BYTES_AT_ONCE, side="right"))
+            stop = min(max(full, at + 1), at + DOCUMENTS_AT_ONCE)
+            yield batch.slice(at, stop - at)
+            at = stop
 
 
 def sample_by_class(rows: DataFrame, label: str, key: str | Column, most: int) -> DataFrame:
