@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webframes.llm import fill_middle, language, mixing, near_documents, near_vectors, neighbours, packing, quality, repeated_passages, sharding, toxicity
+from webframes.llm import fill_middle, html_text, language, mixing, near_documents, near_vectors, neighbours, packing, quality, repeated_passages, sharding, toxicity
 
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,8 @@ def middle_filling(spark: SparkSession, table_dir: str) -> DataFrame:
     made = fill_middle.fill_in_middle(_table(spark, table_dir, "documents"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(fill_middle.restored_text(), 256).alias("restored_sha256"))
+
+
+def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The main text of every web page, without what its site puts around it."""
+    return html_text.extract_text(_table(spark, table_dir, "pages"))
