@@ -54,19 +54,18 @@ def remove_dot_segments(path: Column) -> Column:
     return F.when(path.rlike(DOT_SEGMENT), rebuilt).otherwise(path)
 
 
-class _Base:
-    """Parts of a base URL, computed once per row."""
-
-    def __init__(self, base: Column):
-        self.scheme = F.regexp_extract(base, URI_PARTS, 1)
-        self.has_authority = base.rlike(r"^(?s)(?:[^:/?#]+:)?//")
-        self.authority = F.regexp_extract(base, URI_PARTS, 2)
-        self.path = F.regexp_extract(base, URI_PARTS, 3)
-        self.has_query = base.rlike(r"^(?s)[^?#]*\?")
-        self.query = F.regexp_extract(base, URI_PARTS, 4)
-
-
-def _resolve(ref: Column, b: _Base) -> Column:
+def _base_parts(base: Column) -> Column:
+    """The parts of a base URL as a struct."""
+    return F.struct(
+        F.regexp_extract(base, URI_PARTS, 1).alias("scheme"),
+        base.rlike(r"^(?s)(?:[^:/?#]+:)?//").alias("has_authority"),
+        F.regexp_extract(base, URI_PARTS, 2).alias("authority"),
+        F.regexp_extract(base, URI_PARTS, 3).alias("path"),
+        base.rlike(r"^(?s)[^?#]*\?").alias("has_query"),
+        F.regexp_extract(base, URI_PARTS, 4).alias("query"))
+
+
+def _resolve(ref: Column, b: Column) -> Column:
     scheme = F.regexp_extract(ref, SCHEME, 1)
     has_scheme = scheme != ""
     rest = F.when(has_scheme, F.substr(ref, F.length(scheme) + 2)).otherwise(ref)
@@ -78,17 +77,17 @@ def _resolve(ref: Column, b: _Base) -> Column:
     has_frag = F.instr(rest, "#") > 0
     frag = F.regexp_extract(rest, FRAGMENT, 1)
 
-    merged = (F.when(b.has_authority & (b.path == ""), F.concat(F.lit("/"), path))
-              .otherwise(F.concat(F.regexp_extract(b.path, r"^(?s)(.*/)", 1), path)))
+    merged = (F.when(b["has_authority"] & (b["path"] == ""), F.concat(F.lit("/"), path))
+              .otherwise(F.concat(F.regexp_extract(b["path"], r"^(?s)(.*/)", 1), path)))
     own_path = has_scheme | has_auth
-    t_path = (F.when(~own_path & (path == ""), b.path)
+    t_path = (F.when(~own_path & (path == ""), b["path"])
               .otherwise(remove_dot_segments(
                   F.when(own_path | path.startswith("/"), path).otherwise(merged))))
-    t_has_query = F.when(own_path | (path != ""), has_query).otherwise(has_query | b.has_query)
-    t_query = F.when(own_path | (path != "") | has_query, query).otherwise(b.query)
-    t_scheme = F.when(has_scheme, scheme).otherwise(b.scheme)
-    t_has_auth = F.when(has_scheme | has_auth, has_auth).otherwise(b.has_authority)
-    t_auth = F.when(has_scheme | has_auth, auth).otherwise(b.authority)
+    t_has_query = F.when(own_path | (path != ""), has_query).otherwise(has_query | b["has_query"])
+    t_query = F.when(own_path | (path != "") | has_query, query).otherwise(b["query"])
+    t_scheme = F.when(has_scheme, scheme).otherwise(b["scheme"])
+    t_has_auth = F.when(has_scheme | has_auth, has_auth).otherwise(b["has_authority"])
+    t_auth = F.when(has_scheme | has_auth, auth).otherwise(b["authority"])
     return F.concat(
         F.when(t_scheme != "", F.concat(t_scheme, F.lit(":"))).otherwise(F.lit("")),
         F.when(t_has_auth, F.concat(F.lit("//"), t_auth)).otherwise(F.lit("")),
@@ -100,7 +99,13 @@ def _resolve(ref: Column, b: _Base) -> Column:
 
 def resolve_reference(ref, base) -> Column:
     """Resolve one reference string against one base URL (RFC 3986 s. 5.2)."""
-    return _resolve(_col(ref), _Base(_col(base)))
+    return _resolve(_col(ref), _base_parts(_col(base)))
+
+
+def resolve_all(refs: Column, base: Column) -> Column:
+    """Resolve an array of references against one base URL."""
+    # The inner function sees the parts as a variable that is worked out once.
+    return F.transform(F.array(_base_parts(base)), lambda parts: F.transform(refs, lambda r: _resolve(r, parts)))[0]
 
 
 def raw_hrefs(html) -> Column:
@@ -122,8 +127,7 @@ def extract_links(html, base_url) -> Column:
     Empty when the page is null or has none.  ``base_url`` is trimmed of
     edge characters up to U+0020 before it is used.
     """
-    b = _Base(clean_line(_col(base_url)))
     kept = F.filter(raw_hrefs(html), is_followable_href)
-    resolved = F.transform(kept, lambda v: _resolve(v, b))
+    resolved = resolve_all(kept, clean_line(_col(base_url)))
     return F.coalesce(F.array_sort(F.array_distinct(resolved)),
                       F.array().cast("array<string>"))

@@ -20,10 +20,14 @@ from webframes.functions.html import ANY_TITLE, extract_title, page_xml
 from webframes.operators.documents import merge_documents, recluster
 from webframes.operators.fetch import polite_layout, replay_fetch
 from webframes.operators.frontier import next_frontier
-from webframes.operators.links import build_link_records
+from webframes.operators.history import page_versions, successful_fetches
+from webframes.operators.links import build_link_records, upgrade_link_records
+from webframes.operators.redirects import fetch_following
+from webframes.operators.search_index import index_terms, write_index
 from webframes.operators.seeds import dedup_urls
+from webframes.operators.takedown import remove_host
 from webframes.session import checkpoint_root
-from webframes.sources.storage import check_no_overlap, read_rounds, write_round
+from webframes.sources.storage import check_no_overlap, read_rounds, write_round, write_rounds
 from webframes.sources.text_forms import write_frontier
 from webframes.sources.xml_pages import write_pages_xml
 
@@ -97,3 +101,52 @@ def recluster_document_store(spark: SparkSession, docs: DataFrame, out_dir: str,
     laid_out.write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(schemas.RECLUSTERED_DOCUMENTS).parquet(out_dir)
 
+
+def fetch_with_redirects(spark: SparkSession, seed_lines: DataFrame, replies: DataFrame, hops: DataFrame,
+                         out_dir: str, inputs=()) -> DataFrame:
+    """Fetch job that follows redirects: each distinct seed URL once, stored
+    under its final URL beside the one requested."""
+    check_no_overlap(out_dir, inputs)
+    fetched = fetch_following(dedup_urls(seed_lines), replies, hops)
+    fetched.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.schema(fetched.schema).parquet(out_dir)
+
+
+def build_search_index(spark: SparkSession, docs: DataFrame, out_dir: str, inputs=()) -> DataFrame:
+    """Index job: the terms of the current pages, stored for single look-ups."""
+    return write_index(index_terms(docs), out_dir, inputs)
+
+
+def page_version_history(spark: SparkSession, docs: DataFrame, out_dir: str, inputs=()) -> DataFrame:
+    """Archive job: every page's versions with the time each was current, in
+    a new table.  The fetches it works on are stored beside it."""
+    check_no_overlap(out_dir, inputs)
+    successful_fetches(docs).write.mode("errorifexists").parquet(f"{out_dir}/fetches")
+    fetches = spark.read.schema("url string, fetched_at timestamp, html string").parquet(f"{out_dir}/fetches")
+    versions = page_versions(fetches)
+    versions.write.mode("errorifexists").parquet(f"{out_dir}/versions")
+    return spark.read.schema(versions.schema).parquet(f"{out_dir}/versions")
+
+
+def take_down_host(spark: SparkSession, docs: DataFrame, links: DataFrame, seeds: DataFrame, host: str,
+                   out_dir: str, inputs=()) -> DataFrame:
+    """Takedown job: write what remains of all stores without ``host`` to new
+    folders, and the record of what was removed, which is returned."""
+    check_no_overlap(out_dir, inputs)
+    remaining, removed = remove_host(docs, links, seeds, host)
+    for name, rows in remaining.items():
+        if "crawl_round" in rows.columns:
+            write_rounds(rows, f"{out_dir}/{name}", inputs)
+        else:
+            rows.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    removed.write.mode("errorifexists").parquet(f"{out_dir}/removed")
+    return spark.read.schema(removed.schema).parquet(f"{out_dir}/removed")
+
+
+def upgrade_link_record_store(spark: SparkSession, records: DataFrame, out_dir: str, inputs=()) -> DataFrame:
+    """Migration job: old link records in the new form, stored by round in a
+    new place; records without a url go to a quarantine."""
+    check_no_overlap(out_dir, inputs)
+    write_rounds(upgrade_link_records(records), f"{out_dir}/link_records", inputs)
+    records.filter(F.col("url").isNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    return read_rounds(spark, f"{out_dir}/link_records", schemas.UPGRADED_LINK_RECORDS)

@@ -17,6 +17,7 @@ from webframes.operators.links import build_link_records as build_records
 from webframes.operators.links import link_graph_edges as graph_edges
 from webframes.operators.links import outlink_type, with_outlinks
 from webframes.operators.near_duplicates import near_duplicate_pairs
+from webframes.operators.search_index import anchor_text_index as anchors
 from webframes.operators.sketches import approx_distinct_urls_by_host as approx_hosts
 from webframes.operators.sketches import approx_page_size_quantiles as approx_sizes
 from webframes.session import scratch_dir
@@ -169,3 +170,8 @@ def near_duplicate_pages(spark: SparkSession, table_dir: str) -> DataFrame:
 def link_graph_edges(spark: SparkSession, table_dir: str) -> DataFrame:
     """Resolved link graph of the current pages, with both hosts."""
     return graph_edges(current_pages(crawl_docs(spark, table_dir)))
+
+
+def anchor_text_index(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The words with which current pages link to each URL."""
+    return anchors(crawl_docs(spark, table_dir))

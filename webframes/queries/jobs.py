@@ -14,8 +14,10 @@ from webframes.plans import jobs as J
 from webframes.session import scratch_dir
 from webframes.sources import text_forms as TF
 from webframes.sources.storage import read_rounds, write_rounds
-from webframes.sources.tables import crawl_docs, http_replies, link_records, seed_lines
+from webframes.sources.tables import crawl_docs, http_replies, link_records, redirect_hops, seed_lines
 
+# The host that the takedown query removes.
+REMOVED_HOST = "www.hubport.example"
 # Parse time used by the parse job query.
 PARSE_TIME = dt.datetime(2026, 3, 27, 15, 4, 5, tzinfo=dt.timezone.utc)
 
@@ -122,3 +124,33 @@ def write_frontier(spark: SparkSession, table_dir: str, crawl_round: int = 2) ->
     from webframes.operators.frontier import next_frontier
     folder, _ = TF.write_frontier(next_frontier(records), out, crawl_round + 1, [table_dir])
     return TF.scan_seed_urls(spark, folder)
+
+
+def fetch_with_redirects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every seed URL fetched over stored replies and redirects, under its
+    final URL."""
+    return J.fetch_with_redirects(spark, seed_lines(spark, table_dir), http_replies(spark, table_dir),
+                                  redirect_hops(spark, table_dir), scratch_dir(spark, "redirected"), [table_dir])
+
+
+def build_search_index(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every term of the indexable current pages, the pages that hold it
+    and where."""
+    return J.build_search_index(spark, crawl_docs(spark, table_dir), scratch_dir(spark, "search-index"), [table_dir])
+
+
+def page_version_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every page's successive versions with the time each was current."""
+    return J.page_version_history(spark, crawl_docs(spark, table_dir), scratch_dir(spark, "page-history"), [table_dir])
+
+
+def remove_host(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What was removed when the busiest host was taken down from all stores."""
+    return J.take_down_host(spark, crawl_docs(spark, table_dir), link_records(spark, table_dir), seed_lines(spark, table_dir),
+                            REMOVED_HOST, scratch_dir(spark, "takedown"), [table_dir])
+
+
+def upgrade_link_records(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The old parser's link records in the new form, with resolved links and
+    the day of the parse."""
+    return J.upgrade_link_record_store(spark, link_records(spark, table_dir), scratch_dir(spark, "upgraded-links"), [table_dir])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webframes.functions.bodies import flatten_body
 from webframes.operators.fetch import latest_replies, replay_fetch
+from webframes.operators.history import host_outages as outages
 from webframes.session import scratch_dir
 from webframes.sources.tables import crawl_docs, http_replies
 
@@ -30,3 +31,8 @@ def fetch_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     out = scratch_dir(spark, "fetch-pages")
     fetched.write.parquet(out)
     return spark.read.schema(fetched.schema).parquet(out)
+
+
+def host_outages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Periods in which a host gave no response at all."""
+    return outages(http_replies(spark, table_dir))

@@ -22,6 +22,14 @@ HTTP_REPLIES = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+REDIRECT_HOPS = T.StructType([
+    T.StructField("hop_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("location", T.StringType()),
+])
+
 DOCUMENTS = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("redirect_from", T.StringType()),
@@ -50,6 +58,15 @@ PARSED_LINK_RECORDS = T.StructType([
     T.StructField("crawl_round", T.IntegerType()),
 ])
 
+# Link records of the old parser after their migration.
+UPGRADED_LINK_RECORDS = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("outlinks", T.ArrayType(T.StringType())),
+    T.StructField("outlink_type", T.IntegerType()),
+    T.StructField("parse_day", T.DateType()),
+    T.StructField("crawl_round", T.IntegerType()),
+])
+
 # Documents as the fetch job writes them (no fetch time is recorded).
 FETCHED_DOCUMENTS = T.StructType([f for f in DOCUMENTS.fields if f.name != "fetched_at"])
 
@@ -64,6 +81,7 @@ FRONTIER = T.StructType([
 TABLES = {
     "seed_lines": SEED_LINES,
     "http_replies": HTTP_REPLIES,
+    "redirect_hops": REDIRECT_HOPS,
     "crawl_docs": DOCUMENTS,
     "link_records": LINK_RECORDS,
 }

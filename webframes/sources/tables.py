@@ -38,6 +38,11 @@ def http_replies(spark, table_dir, spread: bool = False):
     return read_table(spark, table_dir, "http_replies", spread)
 
 
+def redirect_hops(spark, table_dir):
+    """The redirect_hops table: stored redirects, one row for each."""
+    return read_table(spark, table_dir, "redirect_hops")
+
+
 def crawl_docs(spark, table_dir, spread: bool = False):
     """The crawl_docs table (the document store)."""
     return read_table(spark, table_dir, "crawl_docs", spread)
