@@ -20,6 +20,12 @@ def fake_transport(url, timeout, max_bytes):
     return 200, b"<a href=/x>\xff</a>", None
 
 
+def test_final_url_after_a_redirect(spark):
+    urls = spark.createDataFrame([("http://a.example/old",)], "url string")
+    got = live_fetch(urls, 1, lambda url, *_: (200, b"moved", None, "http://b.example/new")).first()
+    assert (got.redirect_from, got.url, got.html) == ("http://a.example/old", "http://b.example/new", "moved")
+
+
 def test_live_fetch_rows(spark):
     urls = spark.createDataFrame(
         [("http://a.example/ok",), ("http://a.example/missing",), ("http://b.example/boom",),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -81,50 +82,63 @@ def polite_layout(urls: DataFrame, partitions: int | None = None) -> DataFrame:
             .sortWithinPartitions("_host", "url").drop("_host"))
 
 
-Transport = Callable[[str, float, int], tuple[int | None, bytes | None, str | None]]
+class Reply(NamedTuple):
+    """What a transport returns.  ``url`` is the final one after redirects, or
+    where a redirect leads if the transport doesn't follow it."""
 
+    status: int | None
+    body: bytes | None
+    error: str | None = None
+    url: str | None = None
 
-def _http_transport(user_agent: str) -> Transport:
+
+#: A function of (url, seconds to wait, most bytes to read).
+Transport = Callable[[str, float, int], Reply | tuple]
+
+
+def http_transport(user_agent: str, follow: bool = True) -> Transport:
+    """Requests over http and https, after redirects too: no local files or
+    other schemes."""
     import urllib.error
+    import urllib.parse
     import urllib.request
 
-    # Only http and https, after redirects too: no local files, no ftp.
     opener = urllib.request.OpenerDirector()
-    for handler in ("HTTPHandler", "HTTPSHandler", "HTTPDefaultErrorHandler", "HTTPRedirectHandler",
-                    "HTTPErrorProcessor", "UnknownHandler"):
+    for handler in ["HTTPHandler", "HTTPSHandler", "HTTPDefaultErrorHandler", "HTTPErrorProcessor", "UnknownHandler",
+                    *(["HTTPRedirectHandler"] if follow else [])]:
         opener.add_handler(getattr(urllib.request, handler)())
 
-    def fetch(url: str, timeout: float, max_bytes: int):
+    def fetch(url: str, timeout: float, max_bytes: int) -> Reply:
         req = urllib.request.Request(url, headers={"User-Agent": user_agent})
         try:
             with opener.open(req, timeout=timeout) as resp:
                 body = resp.read(max_bytes + 1)
                 err = "truncated at size cap" if len(body) > max_bytes else None
-                return resp.status, body[:max_bytes], err
+                return Reply(resp.status, body[:max_bytes], err, resp.url)
         except urllib.error.HTTPError as e:
+            if not follow and e.code in (301, 302, 303, 307, 308) and e.headers.get("Location"):
+                return Reply(e.code, None, None, urllib.parse.urljoin(url, e.headers["Location"].strip()))
             body = e.read(max_bytes + 1) if e.fp else None
             cut = "; truncated at size cap" if body and len(body) > max_bytes else ""
-            return e.code, body and body[:max_bytes], str(e) + cut
+            return Reply(e.code, body and body[:max_bytes], str(e) + cut, e.url)
         except Exception as e:
-            return None, None, f"{type(e).__name__}: {e}"
+            return Reply(None, None, f"{type(e).__name__}: {e}")
 
     return fetch
 
 
-def live_fetch(urls: DataFrame, crawl_round: int, transport: Transport | None = None,
-               timeout: float = 10.0, max_bytes: int = 1 << 20, host_delay: float = 1.0,
-               user_agent: str = "Mozilla/4.0 (compatible; MSIE 7.0)") -> DataFrame:
-    """Request each distinct URL once, one row per URL whatever happens.
+def request_politely(urls: DataFrame, send: Transport, timeout: float = 10.0, max_bytes: int = 1 << 20,
+                     host_delay: float = 1.0) -> DataFrame:
+    """Request each row of ``urls`` (url, distinct) once: (url, status, html,
+    error, final_url), one row per URL whatever happens.
 
-    All URLs of a host go to one task (hash partitioning on the host) and
-    are requested in url order with ``host_delay`` seconds between requests
-    to the same host.  A failure gives null html and an ``error``.  The
-    result has side effects: store it once before any other use.
+    All URLs of a host go to one task and are requested in url order with
+    ``host_delay`` seconds between them; those without a host need no delay and
+    are spread.  The result has side effects: store it once before any use.
     """
-    send = transport or _http_transport(user_agent)
     n = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = (urls.select("url", url_host("url").alias("host"))
-               .repartition(n, "host").sortWithinPartitions("host", "url"))
+               .repartition(n, F.coalesce("host", "url")).sortWithinPartitions("host", "url"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_hit: dict[str, float] = {}
@@ -136,20 +150,28 @@ def live_fetch(urls: DataFrame, crawl_round: int, transport: Transport | None =
                     if wait > 0:
                         time.sleep(wait)
                 try:
-                    status, body, err = send(url, timeout, max_bytes)
+                    reply = Reply(*send(url, timeout, max_bytes))
                 except Exception as e:
-                    status, body, err = None, None, f"{type(e).__name__}: {e}"
+                    reply = Reply(None, None, f"{type(e).__name__}: {e}")
                 if host is not None:
                     last_hit[host] = time.monotonic()
-                if status is None and err is None:
-                    err = "no response"
-                rows.append((url, url, body, status, err))
-            yield pd.DataFrame(rows, columns=["url", "redirect_from", "body", "status", "error"])
-
-    fetched = grouped.mapInPandas(
-        run, "url string, redirect_from string, body binary, status int, error string")
-    return fetched.select("url", "redirect_from", decode_body("body").alias("html"),
-                          "status", "error", F.lit(int(crawl_round)).alias("crawl_round"))
+                error = "no response" if reply.status is None and reply.error is None else reply.error
+                rows.append((url, reply.status, reply.body, error, reply.url or url))
+            yield pd.DataFrame(rows, columns=["url", "status", "body", "error", "final_url"]).astype({"status": "Int32"})
+
+    answered = grouped.mapInPandas(run, "url string, status int, body binary, error string, final_url string")
+    return answered.select("url", "status", decode_body("body").alias("html"), "error", "final_url")
+
+
+def live_fetch(urls: DataFrame, crawl_round: int, transport: Transport | None = None,
+               timeout: float = 10.0, max_bytes: int = 1 << 20, host_delay: float = 1.0,
+               user_agent: str = "Mozilla/4.0 (compatible; MSIE 7.0)") -> DataFrame:
+    """Documents of one round, fetched live by ``request_politely``: ``url`` is
+    the final URL after redirects, ``redirect_from`` the one requested.  A
+    failure gives null html and an ``error``."""
+    answered = request_politely(urls, transport or http_transport(user_agent), timeout, max_bytes, host_delay)
+    return answered.select(F.col("final_url").alias("url"), F.col("url").alias("redirect_from"), "html",
+                           "status", "error", F.lit(int(crawl_round)).alias("crawl_round"))
 
 
 def politeness_schedule(urls: DataFrame, host_delay_seconds: float = 1.0) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webframes import schemas
+from webframes.operators.seeds import dedup_urls
 from webframes.plans import crawl as C
 from webframes.plans import jobs as J
+from webframes.plans.live_crawl import LiveCrawl, from_stored
 from webframes.session import scratch_dir
 from webframes.sources import text_forms as TF
 from webframes.sources.storage import read_rounds, write_rounds
@@ -154,3 +156,10 @@ def upgrade_link_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """The old parser's link records in the new form, with resolved links and
     the day of the parse."""
     return J.upgrade_link_record_store(spark, link_records(spark, table_dir), scratch_dir(spark, "upgraded-links"), [table_dir])
+
+
+def live_crawl(spark: SparkSession, table_dir: str) -> DataFrame:
+    """When each URL that the seeds lead to is requested by a live crawl, with
+    stored responses in place of the network."""
+    fetch = from_stored(http_replies(spark, table_dir), redirect_hops(spark, table_dir))
+    return LiveCrawl(spark, scratch_dir(spark, "live-crawl"), fetch).run(dedup_urls(seed_lines(spark, table_dir)))
