@@ -7,10 +7,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from webframes.operators.documents import _narrow_winners
 from webframes.operators.links import build_link_records
+from webframes.plans.crawl import attempted_table
 from webframes.queries import documents, links, replies, seeds
+from webframes.session import scratch_dir
 from webframes.sources.tables import crawl_docs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -51,3 +55,21 @@ def test_filters_reach_the_scan(spark):
 def test_no_python_on_executors(spark, query):
     text = plan(query(spark, tdir()))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_no_page_is_shuffled_for_a_status(spark):
+    winners = _narrow_winners(crawl_docs(spark, tdir()), {"status": F.col("status")})
+    # One exchange, of partial maxima of the columns here; none is the page.
+    assert plan(winners).count("Exchange") == 1
+    assert "html:string" not in winners.schema.simpleString()
+
+
+def test_attempted_urls_are_not_shuffled(spark):
+    name = attempted_table(spark, scratch_dir(spark, "test-attempted"), 8)
+    urls = spark.createDataFrame([(f"http://a.example/{i}",) for i in range(50)], "url string")
+    urls.repartition(8, "url").write.insertInto(name)
+    urls.repartition(8, "url").write.insertInto(name)
+    new = spark.range(100).select(F.concat(F.lit("http://a.example/"), "id").alias("url"))
+    left = new.join(spark.table(name).hint("merge"), "url", "left_anti")
+    assert plan(left).count("Exchange hashpartitioning") == 1
+    assert left.count() == 50

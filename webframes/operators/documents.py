@@ -14,10 +14,11 @@ as one huge group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webframes.functions.urls import is_web_url, url_host
+from webframes.session import checkpoint_root
 
 DOC_COLUMNS = ["url", "redirect_from", "html", "status", "error", "crawl_round", "fetched_at"]
 
@@ -65,6 +66,31 @@ def current_pages(docs: DataFrame) -> DataFrame:
     return merge_documents(docs)
 
 
+def _narrow_winners(docs: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Each url's best row by everything but its page, which is told apart by a
+    hash: (url, best, least), where ``least`` holds the least hash there is."""
+    rank = [F.col("html").isNotNull().alias("has_html"), F.col("crawl_round")]
+    page = F.coalesce(F.xxhash64("html"), F.lit(0))
+    rest = [F.col(c) for c in ("status", "error", "redirect_from", "fetched_at")]
+    best = F.struct(*rank, page.alias("page"), *rest, F.struct(*(v.alias(c) for c, v in values.items())).alias("values"))
+    return docs.groupBy("url").agg(F.max(best).alias("best"), (-1 - F.max(F.struct(*rank, (-1 - page).alias("page"))).page).alias("least"))
+
+
+def current_values(docs: DataFrame, **values: Column) -> DataFrame:
+    """Url and ``values``, columns over a document, of each url's current page.
+
+    The values are worked out where the documents are read, and only they are
+    shuffled, not the pages.  Whole pages are compared only for urls that have
+    several different ones in their last round.
+    """
+    checkpoint_root(docs.sparkSession)
+    winners = _narrow_winners(docs, values).checkpoint()
+    clear = F.col("best.page") == F.col("least")
+    tied = docs.join(winners.filter(~clear).select("url"), "url", "left_semi")
+    return (winners.filter(clear).select("url", "best.values.*")
+            .unionByName(merge_documents(tied).select("url", *(v.alias(c) for c, v in values.items()))))
+
+
 def recluster(docs: DataFrame, buckets: int = 3, files: int | None = None) -> DataFrame:
     """Add ``bucket`` (a function of the true host) and lay the rows out so
     that each bucket's rows come in ascending url byte order.

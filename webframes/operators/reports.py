@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webframes.functions.html import extract_title, robots_allows
 from webframes.functions.urls import url_host
-from webframes.operators.documents import current_pages
+from webframes.operators.documents import current_values
 from webframes.operators.joins import join_small
 from webframes.operators.ranking import with_rank_within
 
@@ -88,20 +88,23 @@ def changed_pages(docs: DataFrame) -> DataFrame:
         .withColumn("changed", F.col("versions") > 1))
 
 
-def _pages(docs: DataFrame, merged: bool) -> DataFrame:
-    """Current page per URL: ``docs`` itself when it is already a merged
-    store (one row per URL, e.g. written by the merge job), else its merge."""
-    return docs if merged else current_pages(docs)
+def _current(docs: DataFrame, merged: bool, **values: Column) -> DataFrame:
+    """Url and ``values`` of the current page of each URL.  ``docs`` may be a
+    merged store already (one row per URL, e.g. written by the merge job)."""
+    if merged:
+        return docs.select("url", *(v.alias(c) for c, v in values.items()))
+    return current_values(docs, **values)
 
 
 def exact_duplicate_pages(docs: DataFrame, merged: bool = False) -> DataFrame:
     """Groups of urls whose current page is the identical non-empty body.
 
-    The group key is the body's SHA-256, so bodies are never shuffled as
-    keys; the url list of a group is the result itself.
+    The group key is the body's SHA-256, so bodies are never shuffled; the url
+    list of a group is the result itself.
     """
-    pages = _pages(docs, merged).filter((F.col("status") == 200) & (F.col("html") != ""))
-    groups = pages.groupBy(_digest().alias("digest")).agg(
+    digest = F.when((F.col("status") == 200) & (F.col("html") != ""), _digest())
+    pages = _current(docs, merged, digest=digest).filter(F.col("digest").isNotNull())
+    groups = pages.groupBy("digest").agg(
         F.count(F.lit(1)).alias("n_urls"),
         F.array_sort(F.collect_list("url")).alias("urls"))
     return (groups.filter(F.col("n_urls") >= 2)
@@ -110,8 +113,8 @@ def exact_duplicate_pages(docs: DataFrame, merged: bool = False) -> DataFrame:
 
 def duplicate_titles(docs: DataFrame, merged: bool = False) -> DataFrame:
     """(host, title) pairs held by two or more current 200 pages."""
-    pages = _pages(docs, merged).filter(F.col("status") == 200)
-    titled = pages.select(url_host("url").alias("host"), extract_title("html").alias("title"))
+    pages = _current(docs, merged, title=F.when(F.col("status") == 200, extract_title("html")))
+    titled = pages.select(url_host("url").alias("host"), "title")
     kept = titled.filter(F.col("host").isNotNull() & F.col("title").isNotNull() & (F.col("title") != ""))
     return (kept.groupBy("host", "title").agg(F.count(F.lit(1)).alias("n_urls"))
             .filter(F.col("n_urls") >= 2))
@@ -119,10 +122,8 @@ def duplicate_titles(docs: DataFrame, merged: bool = False) -> DataFrame:
 
 def indexable_pages(docs: DataFrame, merged: bool = False) -> DataFrame:
     """Robots meta verdicts of each url's current page."""
-    return _pages(docs, merged).select(
-        "url", "status",
-        robots_allows("html", "index").alias("index_ok"),
-        robots_allows("html", "follow").alias("follow_ok"))
+    return _current(docs, merged, status=F.col("status"), index_ok=robots_allows("html", "index"),
+                    follow_ok=robots_allows("html", "follow"))
 
 
 def fetch_staleness(docs: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -172,8 +173,7 @@ def broken_links(docs: DataFrame, links: DataFrame, merged: bool = False) -> Dat
     or returned 400 or more.  The broken pages (one row per URL) are
     broadcast when they measure small, so the edges are never shuffled for
     the join; otherwise adaptive skew handling splits a hot target."""
-    pages = _pages(docs, merged)
-    broken = pages.filter(F.col("status").isNull() | (F.col("status") >= 400)).select(
+    broken = _current(docs, merged, status=F.col("status")).filter(F.col("status").isNull() | (F.col("status") >= 400)).select(
         F.col("url").alias("dst"), "status")
     edges = (links.filter(F.col("url").isNotNull())
              .select(F.col("url").alias("src"), F.explode(F.array_distinct("outlinks")).alias("dst"))

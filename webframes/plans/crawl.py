@@ -7,6 +7,7 @@ round):
 * ``frontier``   URLs to attempt in each round (round 1: the cleaned seeds)
 * ``documents``  one fetched document per attempted URL
 * ``links``      one link record per document
+* ``attempted``  every URL attempted, in buckets by its hash
 * ``complete``   a marker row per finished round (``snapshot_complete``
   marks the snapshot)
 
@@ -20,6 +21,8 @@ driver memory, carry the state between rounds.
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +38,7 @@ from webframes.sources.storage import read_rounds, write_round
 URLS = T.StructType([T.StructField("url", T.StringType()),
                      T.StructField("crawl_round", T.IntegerType())])
 MARKER = T.StructType([T.StructField("crawl_round", T.IntegerType())])
+BUCKETS = T.StructType([T.StructField("snapshot", T.IntegerType()), T.StructField("attempted", T.IntegerType())])
 CRAWL_DOCS = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("redirect_from", T.StringType()),
     T.StructField("html", T.StringType()), T.StructField("status", T.IntegerType()),
@@ -63,22 +67,24 @@ def completed_rounds(spark: SparkSession, crawl_dir: str) -> list[int]:
     return sorted(int(r[0]) for r in markers.select("crawl_round").distinct().collect())
 
 
-def _snapshot(spark: SparkSession, replies: DataFrame, crawl_dir: str) -> tuple[DataFrame, int]:
+def _snapshot(spark: SparkSession, replies: DataFrame, crawl_dir: str) -> tuple[DataFrame, int, int]:
     """The latest reply per URL, stored once per crawl in URL-hash bucket
     folders (about 50,000 URLs per bucket), so that a round reads only the
     buckets its frontier touches.  It counts as stored only once its marker
-    (which records the bucket count) exists, so a cut-off write is redone."""
+    (which records the bucket count, and that of attempted URLs) exists, so a
+    cut-off write is redone."""
     path = f"{crawl_dir}/snapshot"
-    marker = _exists(spark, f"{crawl_dir}/snapshot_complete", MARKER)
+    marker = _exists(spark, f"{crawl_dir}/snapshot_complete", BUCKETS)
     if marker is None:
         buckets = max(1, min(MAX_SNAPSHOT_BUCKETS, -(-replies.count() // SNAPSHOT_URLS_PER_BUCKET)))
         latest = latest_replies(replies).drop("replies").withColumn("bucket", _bucket_of(buckets))
         latest.write.mode("overwrite").partitionBy("bucket").parquet(path)
-        (spark.createDataFrame([(buckets,)], MARKER).coalesce(1).write.mode("overwrite")
+        url_buckets = max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        (spark.createDataFrame([(buckets, url_buckets)], BUCKETS).coalesce(1).write.mode("overwrite")
          .parquet(f"{crawl_dir}/snapshot_complete"))
     else:
-        buckets = int(marker.first()[0])
-    return spark.read.schema(_SNAPSHOT).parquet(path), buckets
+        buckets, url_buckets = marker.first()
+    return spark.read.schema(_SNAPSHOT).parquet(path), buckets, url_buckets
 
 
 MAX_SNAPSHOT_BUCKETS = 4096
@@ -97,6 +103,16 @@ _SNAPSHOT = T.StructType([
 ])
 
 
+def attempted_table(spark: SparkSession, crawl_dir: str, buckets: int) -> str:
+    """Name of the table of attempted URLs, bucketed by url.  Joining it moves
+    only the other side, however many URLs were attempted before."""
+    name = f"attempted_{md5(crawl_dir.encode()).hexdigest()}"
+    location = f"{crawl_dir}/attempted".replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (url STRING) USING parquet "
+              f"CLUSTERED BY (url) INTO {buckets} BUCKETS LOCATION '{location}'")
+    return name
+
+
 def frontier_size(spark: SparkSession, crawl_dir: str, crawl_round: int) -> tuple[int, int]:
     """(URLs, bytes of URLs) in a round's stored frontier: one small job."""
     row = (read_rounds(spark, f"{crawl_dir}/frontier", URLS, [crawl_round])
@@ -104,8 +120,8 @@ def frontier_size(spark: SparkSession, crawl_dir: str, crawl_round: int) -> tupl
     return int(row[0]), int(row[1])
 
 
-def run_round(spark: SparkSession, crawl_dir: str, crawl_round: int, snapshot: DataFrame,
-              size: tuple[int, int] | None = None, buckets: int = 1) -> tuple[int, int]:
+def run_round(spark: SparkSession, crawl_dir: str, crawl_round: int, snapshot: DataFrame, attempted: str,
+              url_buckets: int, size: tuple[int, int] | None = None, buckets: int = 1) -> tuple[int, int]:
     """Run one round from its stored frontier; returns the size of the next
     round's frontier."""
     frontier = read_rounds(spark, f"{crawl_dir}/frontier", URLS, [crawl_round]).select("url")
@@ -127,12 +143,12 @@ def run_round(spark: SparkSession, crawl_dir: str, crawl_round: int, snapshot: D
     write_round(records, f"{crawl_dir}/links", crawl_round)
     found = (read_rounds(spark, f"{crawl_dir}/links", CRAWL_LINKS, [crawl_round])
              .select(F.explode("outlinks").alias("url")).distinct())
-    attempted = read_rounds(spark, f"{crawl_dir}/documents", CRAWL_DOCS,
-                            range(1, crawl_round + 1)).select("url")
+    # A round that runs again adds its URLs again, which changes nothing.
+    frontier.repartition(url_buckets, "url").write.insertInto(attempted)
     # The next frontier's size is observed while it is written, instead of
     # by a second job over the stored rows.
     seen = Observation(f"frontier-{crawl_round + 1}")
-    nxt = found.join(attempted, "url", "left_anti").observe(
+    nxt = found.join(spark.table(attempted), "url", "left_anti").observe(
         seen, F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.octet_length("url")), F.lit(0)).cast("long").alias("b"))
     write_round(nxt, f"{crawl_dir}/frontier", crawl_round + 1)
@@ -153,19 +169,22 @@ def crawl(spark: SparkSession, seed_lines: DataFrame, replies: DataFrame, crawl_
     planned stop; calling again resumes from the last complete round.
     """
     done = completed_rounds(spark, crawl_dir)
-    snapshot, buckets = _snapshot(spark, replies, crawl_dir)
+    snapshot, buckets, url_buckets = _snapshot(spark, replies, crawl_dir)
     if not done:
         seeds = dedup_urls(seed_lines).withColumn("crawl_round", F.lit(1))
         write_round(seeds, f"{crawl_dir}/frontier", 1)
         r = 1
     else:
         r = done[-1] + 1
+    attempted = attempted_table(spark, crawl_dir, url_buckets)
     pending = frontier_size(spark, crawl_dir, r) if r <= max_rounds else (0, 0)
     ran = 0
     while pending[0] > 0 and r <= max_rounds and (stop_after is None or ran < stop_after):
-        pending = run_round(spark, crawl_dir, r, snapshot, pending, buckets)
+        pending = run_round(spark, crawl_dir, r, snapshot, attempted, url_buckets, pending, buckets)
         r += 1
         ran += 1
+    # Only the name goes; the files stay for a later run.
+    spark.sql(f"DROP TABLE {attempted}")
     return crawl_result(spark, crawl_dir)
 
 
