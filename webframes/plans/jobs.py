@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from webframes import schemas
 from webframes.functions.html import ANY_TITLE, extract_title, page_xml
+from webframes.operators.aliases import canonical_links, resolve_aliases
 from webframes.operators.documents import merge_documents, recluster
 from webframes.operators.fetch import polite_layout, replay_fetch
 from webframes.operators.frontier import next_frontier
@@ -150,3 +151,13 @@ def upgrade_link_record_store(spark: SparkSession, records: DataFrame, out_dir:
     write_rounds(upgrade_link_records(records), f"{out_dir}/link_records", inputs)
     records.filter(F.col("url").isNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return read_rounds(spark, f"{out_dir}/link_records", schemas.UPGRADED_LINK_RECORDS)
+
+
+def resolve_url_aliases(spark: SparkSession, docs: DataFrame, records: DataFrame, out_dir: str, inputs=()) -> DataFrame:
+    """Alias job: the canonical address of every URL, and the link graph of the
+    old parser's ``records`` between canonical addresses."""
+    check_no_overlap(out_dir, inputs)
+    resolve_aliases(docs).write.mode("errorifexists").parquet(f"{out_dir}/aliases")
+    aliases = spark.read.schema("url string, canonical string").parquet(f"{out_dir}/aliases")
+    canonical_links(upgrade_link_records(records), aliases).write.mode("errorifexists").parquet(f"{out_dir}/links")
+    return aliases

@@ -163,3 +163,9 @@ def live_crawl(spark: SparkSession, table_dir: str) -> DataFrame:
     stored responses in place of the network."""
     fetch = from_stored(http_replies(spark, table_dir), redirect_hops(spark, table_dir))
     return LiveCrawl(spark, scratch_dir(spark, "live-crawl"), fetch).run(dedup_urls(seed_lines(spark, table_dir)))
+
+
+def resolve_url_aliases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The canonical address of every URL that was fetched or asked for."""
+    return J.resolve_url_aliases(spark, crawl_docs(spark, table_dir), link_records(spark, table_dir),
+                                 scratch_dir(spark, "aliases"), [table_dir])
