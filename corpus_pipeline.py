@@ -15,21 +15,24 @@ from webframes.llm.near_documents import distinct_documents
 from webframes.llm.packing import pack_documents
 from webframes.llm.quality import good_documents
 from webframes.llm.repeated_passages import without_repeated_passages
-from webframes.session import scratch_dir
+from webframes.session import read_in_small_batches, scratch_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drop the documents that a model of the quality labels rejects."""
+    read_in_small_batches(spark)
     return good_documents(docs, spark.read.parquet(f"{table_dir}/labels.parquet"), metadata=["n_chars"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    read_in_small_batches(spark)
     return distinct_documents(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Cut passages of 400 bytes or more that occur more than once."""
+    read_in_small_batches(spark)
     return without_repeated_passages(docs)
 
 
@@ -40,6 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Tokenise and pack everything into 4,096-token sequences."""
+    read_in_small_batches(spark)
     return pack_documents(docs)
 
 

@@ -80,6 +80,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/webframes/{purpose}/{uuid.uuid4().hex}"
 
 
+def read_in_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers ``rows`` rows at a time from now on.  For tables of
+    long texts, whose batches would otherwise take much of an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 1_000_000) -> int:
     """Shuffle partitions for ``rows`` rows: about ``rows_per_partition`` rows
     each, at least 1 and at most the configured ``spark.sql.shuffle.partitions``."""
