@@ -90,11 +90,34 @@ def chunk_keys(sets: list[np.ndarray]) -> np.ndarray:
     return np.column_stack(keys).astype(np.int64)
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
+class FirstRows:
+    """Leaves out rows whose doc_id was met shortly before, so that a document
+    repeated very often is not gathered as often in one task."""
+
+    REMEMBERED = 100_000
+
+    def __init__(self):
+        self.met: set[int | None] = set()
+
+    def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        if len(self.met) > self.REMEMBERED:
+            self.met.clear()
+        first = []
+        for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
+            if doc_id not in self.met:
+                self.met.add(doc_id)
+                first.append(i)
+        return batch if len(first) == batch.num_rows else batch.take(pa.array(first, pa.int64()))
+
+
+def _sketches(docs: DataFrame, repeated: bool) -> DataFrame:
     """(doc_id, n_shingles, same, keys): ``same`` is equal for equal sets."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler, first = Shingler(), FirstRows()
         for some in in_slices(batches):
+            some = first(some) if repeated else some
+            if not some.num_rows:
+                continue
             sets = shingler.sets(some.column("text").to_pylist())
             keys: list = [None] * len(sets)
             full = [i for i, s in enumerate(sets) if len(s)]
@@ -110,11 +133,12 @@ def _sketches(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, n_shingles long, same binary, keys array<long>")
 
 
-def _shingle_sets(docs: DataFrame) -> DataFrame:
+def _shingle_sets(docs: DataFrame, repeated: bool) -> DataFrame:
     """(doc_id, shingles) of each row."""
     def list_them(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler, first = Shingler(), FirstRows()
         for some in in_slices(batches):
+            some = first(some) if repeated else some
             sets = [s.view(np.int64) for s in shingler.sets(some.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
                                              names=["doc_id", "shingles"])
@@ -149,7 +173,7 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _links_within(groups: DataFrame, docs: DataFrame) -> DataFrame:
+def _links_within(groups: DataFrame, docs: DataFrame, repeated: bool) -> DataFrame:
     """Links (a, b) that join the documents of each candidate group (rep, n,
     group) as far as their shingle sets are similar enough."""
     sizes = groups.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
@@ -164,7 +188,7 @@ def _links_within(groups: DataFrame, docs: DataFrame) -> DataFrame:
                      F.when(several, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(units))).alias("unit"),
                      F.when(several, F.least("own", "other")).otherwise(-1).alias("low"), F.greatest("own", "other").alias("high")))
     wanted = groups.select(F.col("rep").alias("doc_id"))
-    sets = _shingle_sets(docs.join(wanted, "doc_id", "left_semi"))
+    sets = _shingle_sets(docs.join(wanted, "doc_id", "left_semi"), repeated)
 
     def search(unit: pa.Table) -> pa.Table:
         unit = unit.sort_by("group")
@@ -182,7 +206,7 @@ def _links_within(groups: DataFrame, docs: DataFrame) -> DataFrame:
             .groupBy("unit", "low", "high").applyInArrow(search, "a long, b long"))
 
 
-def near_duplicate_documents(docs: DataFrame) -> DataFrame:
+def near_duplicate_documents(docs: DataFrame, repeated: bool = False) -> DataFrame:
     """Link documents that share at least 75% of their joint shingles.
 
     ``docs`` holds doc_id and text.  Returns one row per input row: doc_id,
@@ -190,9 +214,11 @@ def near_duplicate_documents(docs: DataFrame) -> DataFrame:
     kept (whether that is its own).  A text without words, or null, has no
     shingles and links with nothing; so does a row without doc_id.  Rows that
     share a doc_id are versions of one document, which has the links of all.
+    With ``repeated`` such rows are known to have equal texts, and not every one
+    of them is returned.
     """
     checkpoint_root(docs.sparkSession)
-    sketches = _sketches(docs).checkpoint()
+    sketches = _sketches(docs, repeated).checkpoint()
     classes = (sketches.filter(F.col("same").isNotNull() & F.col("doc_id").isNotNull())
                .groupBy("same").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"),
                                     F.first("keys").alias("keys")))
@@ -202,7 +228,7 @@ def near_duplicate_documents(docs: DataFrame) -> DataFrame:
     together = entries.join(least, "key").select("a", F.col("rep").alias("b")).distinct()
     groups = (connected_components(together).select(F.col("node").alias("rep"), F.col("component").alias("group"))
               .join(classes.groupBy("rep").agg(F.max("n").alias("n")), "rep").checkpoint())
-    components = connected_components(_links_within(groups, docs))
+    components = connected_components(_links_within(groups, docs, repeated))
     members = (classes.select("same", "rep").join(components.withColumnRenamed("node", "rep"), "rep", "left")
                .select("same", F.coalesce("component", "rep").alias("component")))
     placed = (sketches.join(members, "same", "left")
@@ -211,22 +237,6 @@ def near_duplicate_documents(docs: DataFrame) -> DataFrame:
     return placed.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _once_per_partition(rows: DataFrame) -> DataFrame:
-    """``rows`` without those whose ``_row`` was met before in their partition,
-    so that a row repeated very often is not gathered as often in one task."""
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[int] = set()
-        for batch in batches:
-            new = []
-            for i, row in enumerate(batch.column("_row").to_pylist()):
-                if row not in met:
-                    met.add(row)
-                    new.append(i)
-            yield batch if len(new) == batch.num_rows else batch.take(pa.array(new, pa.int64()))
-
-    return rows.mapInArrow(first, rows.schema)
-
-
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each component of near duplicates: that with
     the least doc_id, or one without doc_id if no other has one.
@@ -235,10 +245,10 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     apart, and rows without doc_id take part.  Rows that repeat both doc_id and
     text are one, with or without words."""
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    components = (near_duplicate_documents(_once_per_partition(keyed.select("_row", "text")).withColumnRenamed("_row", "doc_id"))
+    components = (near_duplicate_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), repeated=True)
                   .groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("component")))
     best = (keyed.select("_row", "doc_id").distinct().join(components, "_row")
             .groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("best"))
             .select("best._row"))
-    return (_once_per_partition(keyed).join(best, "_row", "left_semi")
-            .dropDuplicates(["_row"]).select(docs.columns))
+    # Repeated rows are dropped before they are moved, and the join needs no other partitioning.
+    return keyed.dropDuplicates(["_row"]).join(best, "_row").select(docs.columns)

@@ -15,12 +15,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from webframes.llm.word_tables import in_slices
+
 END_OF_DOCUMENT = 2
 #: Tokens packed at a time by one task, and the room below which a window counts as full.
 BLOCK_TOKENS, CLOSED_BELOW = 4_000_000, 32
@@ -29,6 +32,13 @@ REMEMBERED_WORDS = 300_000
 ID_BYTES = 4
 
 
+@lru_cache(1)
+def _encoder(path: str):
+    """The tokenizer of a file, read once for all tasks of a Python worker."""
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit integers.
 
@@ -43,8 +53,7 @@ class WordTokenizer:
     MARKS = ".,;:!?"
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self.encoder = Tokenizer.from_file(path)
+        self.encoder = _encoder(path)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         (self.mark,) = self.encoder.encode(self.SEPARATOR, add_special_tokens=False).ids
@@ -234,18 +243,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, window: i
                      pa.array(columns[4], pa.int64()), pa.array(columns[5], pa.int64())],
                     names=list(fields))
 
-        for batch in batches:
-            key_type = batch.schema.field("doc_id").type
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                texts = [t or "" for t in some.column("text").to_pylist()]
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), tokenizer.encode(texts)):
-                    waiting.append((doc_id, ids + end))
-                    size += len(ids) // ID_BYTES + 1
-                if size >= BLOCK_TOKENS:
-                    packer.pack(waiting)
-                    waiting, size = [], 0
-                    yield from settled()
+        for some in in_slices(batches):
+            key_type = some.schema.field("doc_id").type
+            texts = [t or "" for t in some.column("text").to_pylist()]
+            for doc_id, ids in zip(some.column("doc_id").to_pylist(), tokenizer.encode(texts)):
+                waiting.append((doc_id, ids + end))
+                size += len(ids) // ID_BYTES + 1
+            if size >= BLOCK_TOKENS:
+                packer.pack(waiting)
+                waiting, size = [], 0
+                yield from settled()
         packer.pack(waiting)
         packer.finish()
         yield from settled()

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webframes.llm.word_tables import WordTable, in_slices, sample_by_class, sigmoid
+from webframes.operators.joins import join_small
 from webframes.session import checkpoint_root
 
 CODES, ORDER, DISCOUNT = 32, 4, 0.75
@@ -146,7 +147,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: str | Column =
     checkpoint_root(docs.sparkSession)
     known = (labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).filter(may_learn)
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    counts = _count_grams(docs.select("doc_id", "text").join(known, "doc_id"))
+    counts = _count_grams(join_small(docs.select("doc_id", "text"), known, "doc_id"))
     judged = _features(docs, log_ratios(*counts)).checkpoint()
     sample = np.array([tuple(r) for r in sample_by_class(
         judged.join(known, "doc_id"), "toxic", "doc_id", CALIBRATION_ROWS)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose values a task remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 #: Rows, and bytes of their texts, that are worked on together.
-DOCUMENTS_AT_ONCE, BYTES_AT_ONCE = 500, 4_000_000
+DOCUMENTS_AT_ONCE, BYTES_AT_ONCE = 500, 1_000_000
 
 
 class WordTable:
@@ -53,6 +53,8 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = min(max(full, at + 1), at + DOCUMENTS_AT_ONCE)
             yield batch.slice(at, stop - at)
             at = stop
+    # The worker may go on to other tasks; what Arrow keeps for itself is of no use to them.
+    pa.default_memory_pool().release_unused()
 
 
 def sample_by_class(rows: DataFrame, label: str, key: str | Column, most: int) -> DataFrame:
