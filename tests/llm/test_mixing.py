@@ -92,3 +92,12 @@ def test_a_small_source_stays_beside_a_very_large_one(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mix_sources(docs).collect() == [] and mixed_documents(docs).collect() == []
+
+
+def test_shares_of_a_very_large_source(spark):
+    words, shards = 10**13, 40
+    parties = spark.createDataFrame([("big", i, 2_000_000 + i, words) for i in range(shards)], "g string, p int, votes long, seats long")
+    won = {r["p"]: r["won"] for r in apportion(parties, "g", "p", "votes", "seats").collect()}
+    total = sum(2_000_000 + i for i in range(shards))
+    assert sum(won.values()) == words
+    assert all(abs(n - words * (2_000_000 + i) / total) <= 1 for i, n in won.items())

@@ -41,11 +41,12 @@ def apportion(parties: DataFrame, group: str, party: str, votes: str, seats: str
     """
     whole = Window.partitionBy(group)
     n, total = F.count(F.lit(1)).over(whole), F.sum(votes).over(whole)
-    share = F.coalesce(F.try_divide(F.col(seats) * F.col(votes), total), F.lit(0.0))
+    # As doubles, since the product of two word counts may exceed a long; the bounds leave room for rounding.
+    share = F.coalesce(F.try_divide(F.col(seats).cast("double") * F.col(votes), total), F.lit(0.0))
     slack = F.coalesce(F.try_divide(n, 2 * F.col(seats)), F.lit(0.0))
     bounded = (parties
-               .withColumn("_sure", F.greatest(F.lit(0), F.floor(share * (1 - slack) - 0.5)).cast("long"))
-               .withColumn("_most", F.ceil(share * (1 + slack) + 0.5).cast("long"))
+               .withColumn("_sure", F.greatest(F.lit(0), F.floor(share * (1 - slack) - 0.6)).cast("long"))
+               .withColumn("_most", F.ceil(share * (1 + slack) + 0.6).cast("long"))
                .withColumn("_open", F.col(seats) - F.sum("_sure").over(whole)))
     highest = Window.partitionBy(group).orderBy(F.desc("_quotient"), party, "_seat")
     won = (bounded.filter((F.col(votes) > 0) & (F.col("_most") > F.col("_sure")))
