@@ -9,7 +9,7 @@ import pytest
 
 from webframes.llm.language import identify_language, word_grams
 from webframes.llm.quality import FactorisationMachine, good_documents, score_quality
-from webframes.llm.toxicity import ORDER, log_ratios, score_toxicity, spelled
+from webframes.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score string, n_chars int"
 SYLLABLES = {"aa": "ka to mi ru sen ola".split(), "bb": "sch ung eil ver ätz pf".split(), "cc": "eau que oir lé ment ai".split()}
@@ -45,16 +45,6 @@ def test_toxicity_finds_insults_in_documents_kept_apart(spark):
     assert score_toxicity(docs.limit(0), known).collect() == []
 
 
-def test_ratios_favour_the_model_that_saw_a_word():
-    counts = np.zeros((2, 32 ** ORDER))
-    for kind, words in enumerate((["abc", "abd", "xyz"], ["abe", "abe", "xyz"])):
-        np.add.at(counts[kind], spelled(words), 1)
-    ratios = log_ratios(*counts)
-    assert np.isfinite(ratios).all()
-    assert ratios[spelled(["abe"])].sum() > 0 > ratios[spelled(["abd"])].sum()
-    assert ratios[spelled(["qqq"])][ORDER:].sum() == pytest.approx(0)
-
-
 def test_quality_finds_junk_in_documents_kept_apart(spark):
     rng, rows, labels = random.Random(2), [], {}
     for i in range(400):

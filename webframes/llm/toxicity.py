@@ -1,121 +1,29 @@
 """Toxicity from class-conditional Kneser-Ney models.
 
-One model is learnt from documents labelled toxic, one from the ordinary ones.
-Both spell words letter by letter, so an inflected or rare insult is
-recognised by its stem, and both fall back on the same continuation counts, so
-an expression that neither has seen speaks for neither.  A document is judged
-by the difference of its log-likelihoods per letter, and by that of the one
-word which speaks most for the toxic model: a long text with few insults is
-still found.  A logistic function turns both into a probability.
-
-Letters are folded to 31 codes, so a model has at most 32**4 counts however
-large the corpus is.  Counts are taken over all labelled documents.
+One model is learnt from documents labelled toxic, one from the ordinary ones
+(see ``expressions``).  A document is judged by the difference of its
+log-likelihoods per word, and by how much its clearest expressions say, so that
+a long text with few insults is still found.  A logistic function turns this
+into a probability.  It is fitted on labelled documents that the models have
+not counted, so that it does not trust them too much.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webframes.llm.word_tables import WordTable, in_slices, sample_by_class, sigmoid
+from webframes.llm.expressions import expression_weights, speaking
+from webframes.llm.word_tables import sample_by_class, sigmoid
 from webframes.operators.joins import join_small
 from webframes.session import checkpoint_root
 
-CODES, ORDER, DISCOUNT = 32, 4, 0.75
 #: Labelled documents of each class that the final logistic function is fitted on.
 CALIBRATION_ROWS = 10_000
-FEATURES = ("per_letter", "strongest")
-
-
-def spelled(words: list[str]) -> np.ndarray:
-    """Letter n-grams of all words, as numbers below CODES**ORDER.  A word
-    begins after ORDER - 1 blanks and ends with one; a-z are 1 to 26, other
-    letters share five codes and everything else counts as a blank."""
-    gap = " " * (ORDER - 1)
-    letters = np.frombuffer(f"{gap}{gap.join(words)}{gap}".encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where((letters >= ord("a")) & (letters <= ord("z")), letters - 96,
-                     np.where(letters >= 0xAA, 27 + letters % 5, 0)).astype(np.int64)
-    grams = np.zeros(len(codes) - ORDER + 1, np.int64)
-    for k in range(ORDER):
-        grams = grams * CODES + codes[k:k + len(grams)]
-    return grams
-
-
-def _interpolate(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Discounted shares of each last letter, topped up from the shorter model."""
-    table = counts.reshape(-1, CODES)
-    total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-    rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-    below = np.tile(shorter.reshape(-1, CODES), (len(table) * CODES // len(shorter), 1))
-    return (np.maximum(table - DISCOUNT, 0) / np.maximum(total, 1) + rest * below).ravel()
-
-
-def _continuations(counts: np.ndarray) -> np.ndarray:
-    """Kneser-Ney probabilities for n-grams one letter shorter: how many
-    different letters each was seen after."""
-    after = (counts.reshape(CODES, -1) > 0).sum(0).astype(float)
-    if len(after) == CODES:
-        return (after + 0.5) / (after + 0.5).sum()
-    return _interpolate(after, _continuations(after))
-
-
-def log_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """log P(toxic model) - log P(ordinary model) of every n-gram."""
-    shared = _continuations(ordinary + toxic)
-    return np.log(_interpolate(toxic, shared)) - np.log(_interpolate(ordinary, shared))
-
-
-def _count_grams(labelled: DataFrame) -> np.ndarray:
-    """n-gram counts of (text, toxic) rows, by class."""
-    size = CODES ** ORDER
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * size, np.int64)
-        for some in in_slices(batches):
-            for text, toxic in zip(some.column("text").to_pylist(), some.column("toxic").to_pylist()):
-                np.add.at(counts, spelled(text.lower().split()) + toxic * size, 1)
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["gram", "n"])
-
-    counts = np.zeros(2 * size)
-    found = (labelled.filter(F.col("text").isNotNull()).select("text", F.col("toxic").cast("int").alias("toxic"))
-             .mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
-    counts[found.column("gram").to_numpy()] = found.column("n").to_numpy()
-    return counts.reshape(2, size)
-
-
-def _features(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """(doc_id, per_letter, strongest) of every row."""
-    model = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
-
-    def describe(words: list[str]) -> np.ndarray:
-        grams = spelled(words)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        # The n-grams of a word, its closing blank included, follow one another; skip those across words.
-        starts = np.cumsum(lengths + ORDER - 1) - lengths - ORDER + 1
-        sums = np.append(0.0, np.cumsum(model.value[grams], dtype=float))
-        return np.column_stack([sums[starts + lengths + 1] - sums[starts], lengths + 1])
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(describe)
-        for some in in_slices(batches):
-            words = [(t or "").lower().split() for t in some.column("text").to_pylist()]
-            full = np.flatnonzero([bool(w) for w in words])
-            out = np.zeros((len(words), 2))
-            if len(full):
-                rows, starts = table.look_up([words[i] for i in full])
-                sums = np.add.reduceat(rows, starts)
-                out[full, 0] = sums[:, 0] / sums[:, 1]
-                out[full, 1] = np.maximum.reduceat(rows[:, 0], starts)
-            yield pa.RecordBatch.from_arrays(
-                [some.column("doc_id"), pa.array(out[:, 0]), pa.array(out[:, 1])], names=["doc_id", *FEATURES])
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {key}, per_letter double, strongest double")
+#: One labelled document in this many is kept for that fit.
+CALIBRATION_PART = 5
+FEATURES = ("average", "strongest", "clearly", "clear_share")
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -138,22 +46,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: str | Column =
     ``labels`` holds doc_id and toxic (0 or 1; null rows are ignored, and a
     document with both labels counts as toxic).  Only documents for which
     ``may_learn``, a condition on doc_id, holds are learnt from.  Returns
-    doc_id, per_letter, strongest and score, one row per input row.
+    doc_id, the four measures of ``FEATURES`` and score, one row per input row.
 
-    A null or empty text is scored as one that speaks for neither model.
-    Without labels of both classes every score is the share of toxic labels,
-    or 0 if there are none.
+    A null or empty text is scored as one that speaks for neither model.  If
+    the documents kept for the last fit do not have labels of both classes,
+    every score is the share of toxic labels among them, or 0 without any.
     """
     checkpoint_root(docs.sparkSession)
     known = (labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).filter(may_learn)
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    counts = _count_grams(join_small(docs.select("doc_id", "text"), known, "doc_id"))
-    judged = _features(docs, log_ratios(*counts)).checkpoint()
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    apart = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(CALIBRATION_PART)) == 0
+    labelled = (join_small(docs.select("doc_id", "text"), known.filter(~apart), "doc_id")
+                .filter(F.col("text").isNotNull()).select("text", "toxic"))
+    judged = speaking(docs, expression_weights(labelled)).checkpoint()
     sample = np.array([tuple(r) for r in sample_by_class(
-        judged.join(known, "doc_id"), "toxic", "doc_id", CALIBRATION_ROWS)
-        .select(*FEATURES, F.col("toxic").cast("double")).collect()]).reshape(-1, 3)
-    if len(set(sample[:, 2])) < 2:
-        return judged.withColumn("score", F.lit(float(sample[:, 2].mean()) if len(sample) else 0.0))
-    *weights, bias = _fit_logistic(sample[:, :2], sample[:, 2]).tolist()
+        judged.join(known.filter(apart), "doc_id"), "toxic", "doc_id", CALIBRATION_ROWS)
+        .select(*FEATURES, F.col("toxic").cast("double")).collect()]).reshape(-1, len(FEATURES) + 1)
+    if len(set(sample[:, -1])) < 2:
+        return judged.withColumn("score", F.lit(float(sample[:, -1].mean()) if len(sample) else 0.0))
+    *weights, bias = _fit_logistic(sample[:, :-1], sample[:, -1]).tolist()
     odds = sum((F.col(c) * w for c, w in zip(FEATURES, weights)), F.lit(bias))
     return judged.withColumn("score", 1 / (1 + F.exp(-F.greatest(F.lit(-500.0), odds))))
