@@ -91,7 +91,8 @@ def bitmap_of(table: DataFrame) -> np.ndarray:
 def _count(labelled: DataFrame, levels: range, shorter: DataFrame | None) -> DataFrame:
     """(gram, parent, level, n0, n1): how often each class has the expressions
     of some levels.  The parent is the expression that one continues, 0 if
-    there is none.  Phrases are only counted if their parent is in ``shorter``."""
+    there is none.  ``shorter`` holds the expressions one word shorter, and rules out
+    most phrases that are too rare."""
     bitmap = None if shorter is None else labelled.sparkSession.sparkContext.broadcast(bitmap_of(shorter))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +108,11 @@ def _count(labelled: DataFrame, levels: range, shorter: DataFrame | None) -> Dat
                 for level in range(levels.stop):
                     own = found[:, level]
                     if level in levels:
-                        here = own != 0 if bitmap is None else in_bitmap(bitmap.value, parents) & (own != 0)
+                        here = own != 0
+                        if bitmap is not None:
+                            # A phrase is as rare as the rarer of the two shorter ones in it.
+                            here &= in_bitmap(bitmap.value, parents)
+                            here[1:] &= in_bitmap(bitmap.value, found[:-1, level - 1])
                         grams, first, n = np.unique(own[here], return_index=True, return_counts=True)
                         parts.append(np.column_stack([grams.view(np.int64), parents[here][first].view(np.int64), np.full(len(n), level),
                                                       n * (1 - toxic), n * toxic, np.ones(len(n), np.int64)]))
@@ -123,8 +128,6 @@ def _count(labelled: DataFrame, levels: range, shorter: DataFrame | None) -> Dat
                .groupBy("gram").agg(F.max("parent").alias("parent"), F.max("level").alias("level"), F.sum("n0").alias("n0"),
                                     F.sum("n1").alias("n1"), F.sum("documents").alias("documents"))
                .filter(F.col("documents") >= LEAST_DOCUMENTS).drop("documents"))
-    if shorter is not None:
-        counted = counted.join(shorter.select(F.col("gram").alias("parent")), "parent", "left_semi")
     return counted.select("gram", "parent", "level", "n0", "n1").checkpoint()
 
 
