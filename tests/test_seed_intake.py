@@ -31,3 +31,14 @@ def test_seed_intake_names_files_and_survives_restart(spark):
     again = dict(seed_intake(spark, folder, log, ckpt).collect())
     assert again == {"http://a.example/": "in/b.txt", "http://b.example/": "in/b.txt",
                      "http://c.example/": "in/a.txt.gz", "http://d.example/": "in/a.txt.gz"}
+
+
+def test_seed_lists_written_together(spark):
+    base = scratch_dir(spark, "intake-test")
+    # Made-up seed lists, with names that partition folders and paths must escape.
+    names = ["in/a=b%2F+ü.txt", "in/a b.txt", "url/1/part-r-00000"]
+    rows = [(f"http://{k}.example/", n) for i, n in enumerate(names) for k in (i, "all")]
+    (spark.createDataFrame(rows, "line string, seed_file string").write.partitionBy("seed_file").text(f"{base}/watched"))
+    found = dict(seed_intake(spark, f"{base}/watched", f"{base}/log", f"{base}/ckpt", name_by="partition").collect())
+    assert found == {"http://0.example/": names[0], "http://1.example/": names[1], "http://2.example/": names[2],
+                     "http://all.example/": names[1]}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -179,15 +179,22 @@ def seed_intake(spark: SparkSession, folder: str, log_dir: str, checkpoint_dir:
     """Distinct cleaned seed URLs of every file that has landed under
     ``folder``, each with the least seed file (by code point) that listed
     it.  A seed file is named by its path relative to ``folder``
-    (``name_by="file"``), or by the relative path of its folder
+    (``name_by="file"``), by the relative path of its folder
     (``name_by="folder"``, for seed lists written as one folder of part
-    files each).  Each file is read once; the stream's checkpoint
+    files each), or by the value of the folder's partition column
+    (``name_by="partition"``, for seed lists written together with
+    ``partitionBy``).  Each file is read once; the stream's checkpoint
     remembers which."""
     anchor = folder.rstrip("/").split("/")[-1]
     # File paths come percent-encoded; a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    tail = r"/(.*)/[^/]+$" if name_by == "folder" else r"/(.*)$"
-    rel = F.regexp_extract(path, r"/" + re.escape(anchor) + tail, 1)
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    tail = {"file": r"/(.*)$", "folder": r"/(.*)/[^/]+$", "partition": r"/[^/=]+=([^/]*)/[^/]+$"}[name_by]
+    rel = F.regexp_extract(decoded(F.col("_metadata.file_path")), r"/" + re.escape(anchor) + tail, 1)
+    if name_by == "partition":
+        # Partition folders escape some characters of the value themselves.
+        rel = decoded(rel)
     lines = (spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
              .select(clean_line("value").alias("url"), rel.alias("seed_file"))
              .filter(F.col("url") != ""))
