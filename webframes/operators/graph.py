@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webframes.functions.urls import url_host
@@ -78,6 +78,26 @@ def crawl_depth(starts: DataFrame, links: DataFrame, max_depth: int | None = Non
     return reduce(DataFrame.unionByName, levels).select("url", F.col("depth").cast("int"))
 
 
+def _numbered_nodes(links: DataFrame, partitions: int) -> tuple[DataFrame, int]:
+    """(id, url) of all record urls and link targets, dealt by id, and the
+    seed with which a url's hash gives its id.  If two urls share a hash,
+    the next seed is tried."""
+    urls = (links.filter(F.col("url").isNotNull()).select("url")
+            .unionByName(links.select(F.explode("outlinks").alias("url"))))
+    seed = 0
+    while True:
+        nodes = (urls.groupBy(_node_id("url", seed).alias("id"))
+                 .agg(F.min("url").alias("url"), F.max("url").alias("other"))
+                 .repartition(partitions, "id").checkpoint())
+        if nodes.filter(F.col("url") != F.col("other")).isEmpty():
+            return nodes.select("id", "url"), seed
+        seed += 1
+
+
+def _node_id(url: str, seed: int) -> Column:
+    return F.xxhash64(url, F.lit(seed))
+
+
 def link_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
               block: int = 10) -> DataFrame:
     """PageRank over the stored link graph.
@@ -91,53 +111,56 @@ def link_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     holds the real edges only.  That iteration needs no global sum per
     step: ``block`` steps run as one plan, the block's result is
     checkpointed, and one aggregate checks the largest relative change of
-    the last step.  A single sum normalises at the end.  The loop's
-    shuffles use partitions sized to the edge count.
+    the last step.  A single sum normalises at the end.
+
+    Urls are numbered, and edges and ranks stay where their page's number
+    puts them, so a step moves only the sums that flow into each page.  The
+    loop's shuffles use partitions sized to the edge count.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
-    edges = (record_edges(links).filter(F.col("src") != F.col("dst")).distinct()
-             .checkpoint())
-    with shuffle_partitions(spark, partitions_for(spark, edges.count())):
-        return _power_iteration(spark, links, edges, damping, tolerance, block)
-
-
-def _power_iteration(spark, links, edges, damping, tolerance, block):
-    nodes = (links.filter(F.col("url").isNotNull()).select("url")
-             .unionByName(links.select(F.explode("outlinks").alias("url")))
-             .distinct())
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    nodes = (nodes.join(out_deg.withColumnRenamed("src", "url"), "url", "left")
-             .select("url", F.coalesce("out", F.lit(0)).alias("out")).checkpoint())
+    stored = links.agg(F.sum(F.size("outlinks"))).first()[0] or 0
+    with shuffle_partitions(spark, partitions_for(spark, stored)) as partitions:
+        nodes, seed = _numbered_nodes(links, partitions)
+        edges = (record_edges(links).filter(F.col("src") != F.col("dst"))
+                 .select(_node_id("src", seed).alias("src"), _node_id("dst", seed).alias("dst"))
+                 .distinct().repartition(partitions, "src").sortWithinPartitions("src").checkpoint())
+        return _power_iteration(nodes, edges, damping, tolerance, block)
+
+
+def _power_iteration(urls, edges, damping, tolerance, block):
+    out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    nodes = (urls.select("id").join(out_deg, "id", "left")
+             .select("id", F.coalesce("out", F.lit(0)).alias("out")).sortWithinPartitions("id").checkpoint())
     n = nodes.count()
     if n == 0:
-        return nodes.select("url", F.lit(None).cast("double").alias("rank"))
+        return urls.select("url", F.lit(None).cast("double").alias("rank"))
     teleport = (1.0 - damping) / n
-    x = nodes.select("url", "out", F.lit(1.0 / n).alias("rank"))
+    x = nodes.select("id", "out", F.lit(1.0 / n).alias("rank"))
 
     def step(ranks: DataFrame) -> DataFrame:
         # Each step reads the previous ranks once: the node list, not the
         # previous step, supplies the rows, so a block's plan grows linearly.
         contrib = (edges.join(ranks.filter(F.col("out") > 0)
-                              .select(F.col("url").alias("src"),
+                              .select(F.col("id").alias("src"),
                                       (F.col("rank") / F.col("out")).alias("c")), "src")
-                   .groupBy(F.col("dst").alias("url")).agg(F.sum("c").alias("inflow")))
-        return (nodes.join(contrib, "url", "left")
-                .select("url", "out",
+                   .groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("inflow")))
+        return (nodes.join(contrib, "id", "left")
+                .select("id", "out",
                         (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
                         .alias("rank")))
 
     while True:
         for _ in range(block - 1):
             x = step(x)
-        last = x.select("url", F.col("rank").alias("prev"))
-        x = step(x).join(last, "url").checkpoint()
+        last = x.select("id", F.col("rank").alias("prev"))
+        x = step(x).join(last, "id").checkpoint()
         change = x.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
-        x = x.select("url", "out", "rank")
+        x = x.select("id", "out", "rank")
         if change is None or change < tolerance:
             break
     total = x.agg(F.sum("rank")).first()[0]
-    return x.select("url", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
+    return urls.join(x, "id").select("url", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
 
 
 def host_components(links: DataFrame) -> DataFrame:
