@@ -73,3 +73,16 @@ def test_attempted_urls_are_not_shuffled(spark):
     left = new.join(spark.table(name).hint("merge"), "url", "left_anti")
     assert plan(left).count("Exchange hashpartitioning") == 1
     assert left.count() == 50
+
+
+def test_anchor_links_are_resolved_row_by_row(spark):
+    from webframes.operators.search_index import anchor_text_index
+    # A made-up page that repeats a link.
+    html = "<a href='../x?a&amp;b'> one\n <b>word</b></a> <A HREF=/x?a&amp;b>one word</A> <a href='#top'>top</a> <a href=y> </a> <a name=z>z</a>"
+    docs = spark.createDataFrame([("http://h.example/d/p", None, html, 200, None, 1, None)],
+                                 "url string, redirect_from string, html string, status int, error string, crawl_round int, fetched_at timestamp")
+    index = anchor_text_index(docs)
+    assert [tuple(r) for r in index.collect()] == [("http://h.example/x?a&b", "one word", 1)]
+    plan = index._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    in_arrays = sum(line.count("href") for line in plan if "Generate explode" in line)
+    assert in_arrays == 0

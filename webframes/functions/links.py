@@ -54,7 +54,7 @@ def remove_dot_segments(path: Column) -> Column:
     return F.when(path.rlike(DOT_SEGMENT), rebuilt).otherwise(path)
 
 
-def _base_parts(base: Column) -> Column:
+def base_parts(base: Column) -> Column:
     """The parts of a base URL as a struct."""
     return F.struct(
         F.regexp_extract(base, URI_PARTS, 1).alias("scheme"),
@@ -65,7 +65,8 @@ def _base_parts(base: Column) -> Column:
         F.regexp_extract(base, URI_PARTS, 4).alias("query"))
 
 
-def _resolve(ref: Column, b: Column) -> Column:
+def resolve_parts(ref: Column, b: Column) -> Column:
+    """Resolve one reference against the parts of a base URL."""
     scheme = F.regexp_extract(ref, SCHEME, 1)
     has_scheme = scheme != ""
     rest = F.when(has_scheme, F.substr(ref, F.length(scheme) + 2)).otherwise(ref)
@@ -99,13 +100,13 @@ def _resolve(ref: Column, b: Column) -> Column:
 
 def resolve_reference(ref, base) -> Column:
     """Resolve one reference string against one base URL (RFC 3986 s. 5.2)."""
-    return _resolve(_col(ref), _base_parts(_col(base)))
+    return resolve_parts(_col(ref), base_parts(_col(base)))
 
 
 def resolve_all(refs: Column, base: Column) -> Column:
     """Resolve an array of references against one base URL."""
     # The inner function sees the parts as a variable that is worked out once.
-    return F.transform(F.array(_base_parts(base)), lambda parts: F.transform(refs, lambda r: _resolve(r, parts)))[0]
+    return F.transform(F.array(base_parts(base)), lambda parts: F.transform(refs, lambda r: resolve_parts(r, parts)))[0]
 
 
 def raw_hrefs(html) -> Column:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webframes.functions.links import is_followable_href, resolve_all
-from webframes.functions.tags import PIECE, attribute
-from webframes.functions.urls import clean_line
+from webframes.functions.tags import PIECE
 
 
 def _element(name: str) -> str:
@@ -31,20 +29,21 @@ def page_terms(html: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
-def anchor_texts(html: Column, base_url: Column) -> Column:
-    """Distinct structs (dst, text) of a page's links with text.
+def anchor_texts(html: Column) -> Column:
+    """Structs (tag, text) of a page's link tags with text.
 
     The text reaches from the link's tag to the next tag named a.  Markup in it
     counts as white space, runs of which become one space; case and references
-    stay as written.  Links are resolved as by ``extract_links``.
+    stay as written.
     """
     # The page with only its link tags left, so that texts lie between them.
     bare = F.regexp_replace(html, PIECE.replace("(?is)", f"(?is)({LINK_TAG})|", 1), " $1")
     tags = F.regexp_extract_all(bare, F.lit(f"(?is){LINK_TAG}"), 0)
-    texts = F.transform(F.split(bare, f"(?is){LINK_TAG}", -1), lambda t: F.trim(F.regexp_replace(t, r"[\t\n\f\r ]+", " ")))
-    links = F.transform(tags, lambda t, i: F.struct(
-        F.when(t.rlike(r"(?i)^<a\s"), F.replace(attribute(t, "href"), F.lit("&amp;"), F.lit("&"))).alias("href"),
-        F.get(texts, i + 1).alias("text")))
-    kept = F.filter(links, lambda x: F.coalesce(is_followable_href(x["href"]), F.lit(False)) & (x["text"] != ""))
-    resolved = resolve_all(F.transform(kept, lambda x: x["href"]), clean_line(base_url))
-    return F.array_distinct(F.zip_with(resolved, kept, lambda dst, x: F.struct(dst.alias("dst"), x["text"].alias("text"))))
+    texts = F.split(bare, f"(?is){LINK_TAG}", -1)
+    links = F.zip_with(tags, F.slice(texts, 2, F.size(tags)), lambda t, x: F.struct(t.alias("tag"), x.alias("text")))
+    return F.filter(links, lambda x: x["tag"].rlike(r"(?i)^<a\s") & x["text"].rlike(r"[^\t\n\f\r ]"))
+
+
+def one_spaced(text: Column) -> Column:
+    """``text`` with every run of white space as one space, and none at its ends."""
+    return F.trim(F.regexp_replace(text, r"[\t\n\f\r ]+", " "))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webframes.functions.html import robots_allows
-from webframes.functions.text import anchor_texts, page_terms
+from webframes.functions.links import base_parts, is_followable_href, resolve_parts
+from webframes.functions.tags import attribute
+from webframes.functions.text import anchor_texts, one_spaced, page_terms
+from webframes.functions.urls import clean_line
 from webframes.operators.documents import current_pages
 from webframes.sources.storage import check_no_overlap
 
@@ -56,6 +59,12 @@ def look_up(spark: SparkSession, index_dir: str, term: str) -> DataFrame:
 def anchor_text_index(docs: DataFrame) -> DataFrame:
     """(dst, text, pages): the words with which current pages link to each URL,
     and how many pages do.  Links of a page to itself don't count."""
-    pages = current_pages(docs)
-    links = pages.select("url", F.explode(anchor_texts(F.col("html"), F.col("url"))).alias("link")).select("url", "link.*")
-    return links.filter(F.col("dst") != F.col("url")).groupBy("dst", "text").agg(F.count(F.lit(1)).alias("pages"))
+    # One row for each link, as Spark works out shared parts of an expression once for a row, but not within arrays.
+    tags = current_pages(docs).select("url", base_parts(clean_line(F.col("url"))).alias("base"),
+                                      F.explode(anchor_texts(F.col("html"))).alias("link"))
+    hrefs = (tags.select("url", "base", F.replace(attribute(F.col("link.tag"), "href"), F.lit("&amp;"), F.lit("&")).alias("href"),
+                         one_spaced(F.col("link.text")).alias("text"))
+             .filter(is_followable_href(F.col("href"))))
+    # Pages are already dealt by url, so repeated links are dropped without another shuffle.
+    links = hrefs.select("url", resolve_parts(F.col("href"), F.col("base")).alias("dst"), "text").distinct()
+    return links.groupBy("dst", "text").agg(F.count_if(F.col("dst") != F.col("url")).alias("pages")).filter("pages > 0")
