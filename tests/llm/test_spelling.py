@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from webframes.llm import spelling
 
 
@@ -66,3 +68,11 @@ def test_blocks_of_large_branches(spark, monkeypatch):
 def test_no_words(spark):
     assert run(spark, [None, "", "to be"]) == []
     assert spelling.spelling_variants(spark.createDataFrame([], "text string")).collect() == []
+
+
+def test_no_word_is_near_itself_in_any_order():
+    words = ["apple", "apply", "house", "house", "apply", "apple", "apple", "zebra"]
+    for homes in ([0, 0, 0, 1, 1, 1, 0, 1], [1, 1, 1, 0, 0, 0, 0, 0]):
+        found = spelling.near_pairs(words, np.zeros(8, np.int64), np.array(homes, bool))
+        pairs = {(words[i], words[j]) for a, b in found for i, j in zip(a, b)}
+        assert pairs == {("apple", "apply"), ("apply", "apple")}
