@@ -13,9 +13,10 @@ from tests.conftest import data_root
 from webframes.operators.documents import _narrow_winners
 from webframes.operators.links import build_link_records
 from webframes.plans.crawl import attempted_table
+from webframes.plans.live_crawl import from_stored
 from webframes.queries import documents, links, replies, seeds
 from webframes.session import scratch_dir
-from webframes.sources.tables import crawl_docs
+from webframes.sources.tables import crawl_docs, http_replies, redirect_hops
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -86,3 +87,11 @@ def test_anchor_links_are_resolved_row_by_row(spark):
     plan = index._jdf.queryExecution().optimizedPlan().toString().splitlines()
     in_arrays = sum(line.count("href") for line in plan if "Generate explode" in line)
     assert in_arrays == 0
+
+
+def test_stored_answers_are_neither_moved_nor_sorted_by_a_wave(spark):
+    fetch = from_stored(http_replies(spark, tdir()), redirect_hops(spark, tdir()))
+    answers = fetch(spark.createDataFrame([("http://a.example/",)], "url string"))
+    text = plan(answers)
+    assert text.count("Exchange") == 1 and "Sort" not in text
+    assert [tuple(r) for r in answers.collect()] == [("http://a.example/", 404, None, None, None)]
