@@ -27,11 +27,13 @@ from webframes.operators.redirects import fetch_following
 from webframes.operators.search_index import index_terms, write_index
 from webframes.operators.seeds import dedup_urls
 from webframes.operators.takedown import remove_host
-from webframes.session import checkpoint_root
+from webframes.session import checkpoint_root, shuffle_partitions
 from webframes.sources.storage import check_no_overlap, read_rounds, write_round, write_rounds
 from webframes.sources.text_forms import write_frontier
 from webframes.sources.xml_pages import write_pages_xml
 
+#: Bytes of pages whose terms a task sorts in memory, and of shuffled rows that small partitions are merged up to.
+INDEXED_BYTES, MERGED_BYTES = 16 << 20, 8 << 20
 DOC_OUT = ["url", "redirect_from", "html", "status", "error", "crawl_round"]
 
 
@@ -114,8 +116,14 @@ def fetch_with_redirects(spark: SparkSession, seed_lines: DataFrame, replies: Da
 
 
 def build_search_index(spark: SparkSession, docs: DataFrame, out_dir: str, inputs=()) -> DataFrame:
-    """Index job: the terms of the current pages, stored for single look-ups."""
-    return write_index(index_terms(docs), out_dir, inputs)
+    """Index job: the terms of the current pages, stored for single look-ups.
+
+    The shuffle partitions grow with the pages, so that a task sorts its terms
+    in memory instead of on disk."""
+    size = docs.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with shuffle_partitions(spark, max(configured, -(-size // INDEXED_BYTES)), MERGED_BYTES):
+        return write_index(index_terms(docs), out_dir, inputs)
 
 
 def page_version_history(spark: SparkSession, docs: DataFrame, out_dir: str, inputs=()) -> DataFrame:
