@@ -7,11 +7,27 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from webframes.llm.packing import RoomIndex, pack_documents
+from webframes.llm.packing import RoomIndex, WordTokenizer, pack_documents
 
 SCHEMA = "doc_id long, text string, sequence_id string"
 
 
+def test_plain_words_are_not_normalised():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Trees, zwibbelgroxification; tree don't", "a I straße TREES!? zwibbelgroxification's <|endoftext|> startoftext"]
+    words, full, seen = WordTokenizer(path), Tokenizer.from_file(path), []
+
+    class Watched:
+        def encode_batch_fast(self, some, **options):
+            seen.extend(some)
+            return full.encode_batch_fast(some, **options)
+
+    words.encoder = Watched()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == [
+        full.encode(t, add_special_tokens=False).ids for t in texts]
+    assert not {"trees", "tree", "zwibbelgroxification", "a", "i"} & set(" ".join(seen).lower().split())
+
+
 def test_round_trip_and_padding(spark):
     rng = random.Random(5)
     words = ["tree", "Stone's", "l'été", "a|b", "|", "x\ty", "42%", "…", "<|endoftext|>", "über,", ""]
