@@ -14,7 +14,7 @@ threshold, so only the middle band between the two is left to chance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webframes.session import checkpoint_root
@@ -47,17 +47,13 @@ def shingle_sets(pages: DataFrame, size: int = 5) -> DataFrame:
     """(url, sh): each page's sorted distinct shingle hashes; pages with
     fewer than ``size`` words are left out.
 
-    Words are exploded with their positions and each shingle is a row built
-    from ``lead`` over the page's words, so the hashing is plain generated
-    code; only one page's words are ever sorted together.
+    A page's shingles are worked out where its row lies, so words are neither
+    shuffled nor sorted, and a task holds those of one page at a time.
     """
-    words = pages.select("url", F.posexplode(page_words(F.col("html"))).alias("pos", "word"))
-    w = Window.partitionBy("url").orderBy("pos")
-    following = [F.lead("word", k).over(w) for k in range(1, size)]
-    shingles = (words.select("url", F.concat_ws(" ", F.col("word"), *following).alias("s"),
-                             following[-1].isNotNull().alias("full"))
-                .filter("full").select("url", F.xxhash64("s").alias("h")))
-    return shingles.groupBy("url").agg(F.array_sort(F.collect_set("h")).alias("sh"))
+    words = pages.select("url", page_words(F.col("html")).alias("words"))
+    # Stored before it is filtered: the filter would otherwise work out the shingles once more.
+    checkpoint_root(pages.sparkSession)
+    return words.select("url", shingle_hashes(F.col("words"), size).alias("sh")).checkpoint().filter(F.col("sh").isNotNull())
 
 
 def near_duplicate_pairs(pages: DataFrame, threshold: float = 0.8, bands: int = 20,
