@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 
-from webframes.llm.repeated_passages import PASSAGE, remove_repeated_passages, without_repeated_passages
+import pyarrow as pa
+
+from webframes.llm.repeated_passages import HASHED_BYTES, PASSAGE, remove_repeated_passages, without_repeated_passages
 from webframes.llm.suffix_arrays import suffix_array
+from webframes.llm.word_tables import in_slices
 
 SCHEMA = "doc_id long, text string, key string, n_chars int, removed string"
 
@@ -86,3 +89,8 @@ def test_no_task_gathers_the_surroundings_of_a_common_line(spark):
     out = remove_repeated_passages(docs)
     assert "FlatMapGroups" not in out._jdf.queryExecution().toString()
     assert {r.doc_id: r.removed for r in out.collect()} == {i: sum(g) for i, g in enumerate(gone)}
+
+
+def test_texts_are_hashed_in_small_pieces():
+    batch = pa.RecordBatch.from_pydict({"text": ["a" * 100_000] * 7 + ["b" * 600_000]})
+    assert [some.num_rows for some in in_slices([batch], HASHED_BYTES)] == [2, 2, 2, 1, 1]
