@@ -14,7 +14,8 @@ SCHEMA = "doc_id long, text string, sequence_id string"
 
 def test_plain_words_are_not_normalised():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["Trees, zwibbelgroxification; tree don't", "a I straße TREES!? zwibbelgroxification's <|endoftext|> startoftext"]
+    texts = ["Trees, zwibbelgroxification; tree don't", "a I straße TREES!? zwibbelgroxification's <|endoftext|> startoftext",
+             "été, été*** groxé$$$ (689) ΣΑΣ tree\"-"]
     words, full, seen = WordTokenizer(path), Tokenizer.from_file(path), []
 
     class Watched:
@@ -26,6 +27,7 @@ def test_plain_words_are_not_normalised():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == [
         full.encode(t, add_special_tokens=False).ids for t in texts]
     assert not {"trees", "tree", "zwibbelgroxification", "a", "i"} & set(" ".join(seen).lower().split())
+    assert not {"été", "été,", "été***", "groxé", "groxé$$$", "straße"} & set(" ".join(seen).lower().split())
 
 
 def test_round_trip_and_padding(spark):
