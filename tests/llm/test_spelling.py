@@ -11,6 +11,13 @@ import numpy as np
 from webframes.llm import spelling
 
 
+def test_only_basic_latin_letters_are_put_in_lower_case():
+    text = "".join(map(chr, [*range(0x500), 0x1E9E, 0x2126, 0x212A, 0x1F600]))
+    basic = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+    assert spelling.lower_latin(text) == text.translate(basic)
+    assert spelling.lower_latin(None) == ""
+
+
 def edits_one(a: str, b: str) -> bool:
     if a == b or abs(len(a) - len(b)) > 1:
         return False
