@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from webframes.llm.repeated_passages import HASHED_BYTES, PASSAGE, remove_repeated_passages, without_repeated_passages
+import corpus_pipeline
+from webframes.llm.repeated_passages import HASHED_BYTES, PASSAGE, remove_repeated_passages, repeated_spans, without_repeated_passages
 from webframes.llm.suffix_arrays import suffix_array
 from webframes.llm.word_tables import in_slices
 
@@ -34,14 +36,14 @@ def made_up(rng):
     return texts + [None, "", "x" * 399, "x" * 400, "y" * 401, "z" * 2500, "ab" * 900, texts[0], text(450), text(450), "word " * 20_000]
 
 
-def removed_bytes(raws):
-    times = Counter(r[i:i + PASSAGE] for r in raws for i in range(len(r) - PASSAGE + 1))
+def removed_bytes(raws, passage=PASSAGE):
+    times = Counter(r[i:i + passage] for r in raws for i in range(len(r) - passage + 1))
     out = []
     for r in raws:
         gone = bytearray(len(r))
-        for i in range(len(r) - PASSAGE + 1):
-            if times[r[i:i + PASSAGE]] > 1:
-                gone[i:i + PASSAGE] = b"\1" * PASSAGE
+        for i in range(len(r) - passage + 1):
+            if times[r[i:i + passage]] > 1:
+                gone[i:i + passage] = b"\1" * passage
         out.append(gone)
     return out
 
@@ -91,6 +93,31 @@ def test_no_task_gathers_the_surroundings_of_a_common_line(spark):
     assert {r.doc_id: r.removed for r in out.collect()} == {i: sum(g) for i, g in enumerate(gone)}
 
 
+def test_shorter_passages_of_about_50_words_are_cut(spark):
+    """Words are made up; the shared passage has fewer than 400 bytes."""
+    rng = random.Random(8)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(n)) + " "
+    shared, tail = prose(55), prose(15)
+    assert 200 < len(shared) < 400
+    texts = [prose(80) + shared + (tail if i % 3 else "") + prose(60) for i in range(12)] + [prose(150) for _ in range(5)]
+    docs = spark.createDataFrame([(i, t, "x", len(t), None) for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    gone = removed_bytes([t.encode() for t in texts], 200)
+    left = {r.doc_id: r.text for r in without_repeated_passages(docs, 200).collect()}
+    assert left == {i: "".join(c for c, g in zip(t, gone[i]) if not g) for i, t in enumerate(texts)}
+    assert not any(shared in t for t in left.values())
+    assert {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()} == left
+
+
+def test_joins_only_choose_rows(spark):
+    """A stretch that very many texts share must not be matched with each of them."""
+    text = "".join(random.Random(4).choices("abcdef", k=500))
+    docs = spark.createDataFrame([(i, text, "", 0, "") for i in range(20)], SCHEMA)
+    plan = repeated_spans(docs.withColumn("_row", F.col("doc_id")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "Join Inner" not in plan
+
+
 def test_texts_are_hashed_in_small_pieces():
     batch = pa.RecordBatch.from_pydict({"text": ["a" * 100_000] * 7 + ["b" * 600_000]})
     assert [some.num_rows for some in in_slices([batch], HASHED_BYTES)] == [2, 2, 2, 1, 1]
